@@ -299,3 +299,93 @@ def approx_distinct_keys_monthly(trips: DataFrame, spec: ServiceSpec = YELLOW, r
 
 def approx_distinct_keys_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_keys_monthly(read_trips(spark, tables_dir, YELLOW))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the stored tables.  DuckDB prints
+# doubles in shortest form with a trailing ".0" on whole values, which the key
+# rule drops.
+
+
+def _key_sql(spec: ServiceSpec) -> str:
+    def text(c: str, kind: str) -> str:
+        if kind == "double":
+            return f"coalesce(regexp_replace(CAST({c} AS VARCHAR), '\\.0$', ''), '')"
+        return f"coalesce(CAST({c} AS VARCHAR), '')"
+
+    kinds = dict(spec.columns)
+    return "md5(" + " || ".join(text(c, kinds[c]) for c in spec.key_fields) + ")"
+
+
+def _keyed_sql(spec: ServiceSpec) -> str:
+    cols = ", ".join(spec.column_names)
+    return (
+        f"SELECT {_key_sql(spec)} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename, "
+        f"source_file, {cols} FROM {spec.name}_trips"
+    )
+
+
+def _backfill_sql(spec: ServiceSpec) -> str:
+    cols = ", ".join(spec.column_names)
+    return f"""
+WITH k AS ({_keyed_sql(spec)}),
+r AS (SELECT *, MIN(source_file) OVER (PARTITION BY unique_row_id) AS first_file FROM k
+      WHERE regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})\\.', 1) BETWEEN '2019-01' AND '2020-12')
+SELECT unique_row_id, filename, {cols} FROM r WHERE source_file = first_file
+"""
+
+
+def _month_load_sql(spec: ServiceSpec, month: str = "2019-10") -> str:
+    cols = ", ".join(spec.column_names)
+    name = f"{spec.name}_tripdata_{month}.csv.gz"
+    return f"""
+WITH k AS ({_keyed_sql(spec)})
+SELECT unique_row_id, filename, {cols} FROM k
+WHERE source_file = '{name}'
+  AND unique_row_id NOT IN (SELECT unique_row_id FROM k WHERE source_file < '{name}' AND source_file LIKE '{spec.name}_tripdata_%')
+"""
+
+
+TRIP_ROW_KEY_SQL = f"SELECT * EXCLUDE (source_file) FROM ({_keyed_sql(YELLOW)})"
+TRIP_BACKFILL_SQL = _backfill_sql(YELLOW)
+GREEN_BACKFILL_SQL = _backfill_sql(GREEN)
+YELLOW_MONTH_LOAD_SQL = _month_load_sql(YELLOW)
+GREEN_MONTH_LOAD_SQL = _month_load_sql(GREEN)
+LOAD_AUDIT_SQL = f"SELECT filename, COUNT(*) AS rows FROM ({TRIP_BACKFILL_SQL}) GROUP BY filename"
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH k AS ({_keyed_sql(YELLOW)}),
+f AS (SELECT unique_row_id, MIN(source_file) AS first_file FROM k
+      WHERE regexp_extract(source_file, '_tripdata_([0-9]{{4}}-[0-9]{{2}})\\.', 1) BETWEEN '2019-01' AND '2020-12'
+      GROUP BY 1)
+SELECT k.source_file, COUNT(*) AS delivered, COUNT(*) FILTER (WHERE k.source_file = f.first_file) AS kept,
+       COUNT(*) - COUNT(*) FILTER (WHERE k.source_file = f.first_file) AS dropped
+FROM k LEFT JOIN f USING (unique_row_id) GROUP BY 1
+"""
+
+IGNORED_CORRECTION_REPORT_SQL = f"""
+WITH k AS ({_keyed_sql(YELLOW)}),
+f AS (SELECT unique_row_id, MIN(source_file) AS first_file FROM k GROUP BY 1),
+kf AS (SELECT k.*, f.first_file FROM k JOIN f USING (unique_row_id)),
+orig AS (SELECT DISTINCT unique_row_id, {", ".join(YELLOW.column_names)} FROM kf WHERE source_file = first_file),
+dropped AS (SELECT * FROM kf WHERE source_file <> first_file)
+SELECT d.source_file,
+  COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM orig o WHERE o.unique_row_id = d.unique_row_id AND
+      {" AND ".join(f"o.{c} IS NOT DISTINCT FROM d.{c}" for c in YELLOW.column_names)})) AS dropped_copies,
+  COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM orig o WHERE o.unique_row_id = d.unique_row_id AND
+      {" AND ".join(f"o.{c} IS NOT DISTINCT FROM d.{c}" for c in YELLOW.column_names)})) AS dropped_changed
+FROM dropped d GROUP BY 1
+"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+WITH k AS ({_keyed_sql(YELLOW)})
+SELECT unique_row_id, COUNT(*) AS rows, COUNT(DISTINCT source_file) AS files,
+       COUNT(DISTINCT ({", ".join(YELLOW.column_names)})) AS variants
+FROM k GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+KEY_COLLISION_REPORT_SQL = f"""
+WITH k AS ({_keyed_sql(YELLOW)})
+SELECT unique_row_id, COUNT(*) AS variants FROM (SELECT DISTINCT unique_row_id, {", ".join(YELLOW.key_fields)} FROM k)
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
