@@ -22,9 +22,8 @@ def _strip_fraction_zeros(s: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
-def double_text(c: Column) -> Column:
-    """Plain shortest decimal text of a double; NULL stays NULL."""
-    s = c.cast("string")
+def _expand_exponent(s: Column) -> Column:
+    """Plain digits for Java's ``d.dddE[-]n`` form (magnitudes below 1e-3 or from 1e7)."""
     mantissa = F.regexp_extract(s, r"^-?([0-9.]+)E", 1)
     exponent = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
     sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
@@ -34,9 +33,23 @@ def double_text(c: Column) -> Column:
         F.concat(F.substr(digits, F.lit(1), exponent + 1), F.lit("."), F.substr(digits, exponent + 2))
     )
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    expanded = F.concat(sign, F.when(exponent >= 0, big).otherwise(small))
-    plain = F.when(s.contains("E"), expanded).otherwise(s)
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), s).otherwise(_strip_fraction_zeros(plain))
+    return _strip_fraction_zeros(F.concat(sign, F.when(exponent >= 0, big).otherwise(small)))
+
+
+def double_text(c: Column) -> Column:
+    """Plain shortest decimal text of a double; NULL stays NULL.
+
+    Spark prints a double with Java's shortest-digits rule: plain notation with
+    at least one fraction digit, or ``d.dddE±n`` outside [1e-3, 1e7).  Plain
+    text only ever ends in a redundant ``.0``; the rare exponent form is
+    expanded.  NaN and infinities print as Spark prints them.
+    """
+    s = c.cast("string")
+    return (
+        F.when(s.endswith(".0"), F.substr(s, F.lit(1), F.length(s) - 2))
+        .when(s.contains("E") & ~s.contains("Infinity"), _expand_exponent(s))
+        .otherwise(s)
+    )
 
 
 def timestamp_text(c: Column) -> Column:

@@ -1,0 +1,35 @@
+"""Partition-count guards for CPU-heavy steps.
+
+A scan yields one task per file split; a small file stored as one Parquet row
+group is read by a single task, however many cores the cluster has.  Steps
+that spend real CPU per row (hashing row keys, parsing CSV text or JSON
+pages) call ``spread`` first: when the input has fewer partitions than the
+cluster's default parallelism it is redistributed evenly, otherwise it is left
+alone, so a large input pays no extra shuffle.
+
+Catalyst moves deterministic filters below a repartition, back into the scan
+task.  When a step filters on parsed columns (a bad-line flag, a parse
+result), ``pin=True`` writes the redistributed rows to the shared work folder
+and reads them back, a lineage cut no filter is pushed through, so parsing
+and filtering both run in every task.  This only happens for inputs small
+enough to have fewer splits than the cluster has cores.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, pin: bool = False) -> DataFrame:
+    """``df`` with at least the cluster's default parallelism in partitions (batch inputs only)."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    spread_df = df.repartition(target)
+    if not pin:
+        return spread_df
+    from cabwise.session import materialize, new_work_dir
+
+    return materialize(spread_df, new_work_dir(df.sparkSession, "spread"))

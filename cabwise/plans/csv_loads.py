@@ -22,8 +22,7 @@ from cabwise.sources.tables import read_csv_lines
 def file_validation(lines: DataFrame) -> DataFrame:
     """One row per file: header check, data and bad line counts, and a status."""
     headers = (
-        ct.lines_with_fields(lines)
-        .where(F.col("is_header"))
+        ct.lines_with_fields(lines.where(F.col("line_no") == 1))
         .select(
             "file_name",
             (
@@ -33,8 +32,9 @@ def file_validation(lines: DataFrame) -> DataFrame:
                 )
             ).alias("header_ok"),
         )
+        .groupBy("file_name")
+        .agg(F.bool_and(F.coalesce("header_ok", F.lit(False))).alias("header_ok"))
     )
-    header_ok = headers.groupBy("file_name").agg(F.bool_and(F.coalesce("header_ok", F.lit(False))).alias("header_ok"))
     counts = (
         ct.classify_lines(lines)
         .groupBy("file_name")
@@ -45,7 +45,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
         )
     )
     files = lines.select("file_name").distinct()
-    out = files.join(header_ok, "file_name", "left").join(counts, "file_name", "left")
+    out = files.join(headers, "file_name", "left").join(counts, "file_name", "left")
     data_lines = F.coalesce("data_lines", F.lit(0)).cast("long")
     bad_lines = F.coalesce("bad_lines", F.lit(0)).cast("long")
     status = F.when((bad_lines > 0) | (F.col("header_ok") == F.lit(False)), "failed").otherwise("ok")
@@ -147,15 +147,18 @@ def infer_types(values: DataFrame, names: list[str]) -> dict[str, str]:
 
 def csv_inferred_ingest(lines: DataFrame, file_name: str, target: str) -> DataFrame:
     """Load one file with types inferred from its values and a 0-based ``index``; replaces ``target``."""
+    import csv
+
     spark = lines.sparkSession
     one = ct.lines_with_fields(lines.where(F.col("file_name") == F.lit(file_name)))
-    header = one.where(F.col("is_header")).select("tokens").first()
+    header = one.where(F.col("is_header")).select("text").first()
     if header is None:
         raise ValueError(f"{file_name} has no header line")
-    names = [t.strip('"').replace('""', '"') for t in header.tokens]
+    names = next(csv.reader([header.text]))
+    slots = [f"_v{i}" for i in range(len(names))]
     data = one.where(~F.col("is_header") & ~F.col("is_blank")).select(
-        "line_no", *[F.element_at("values", i + 1).alias(f"_v{i}") for i in range(len(names))]
-    )
+        "line_no", ct.split_record(F.col("text"), slots).alias("_r")
+    ).select("line_no", *[F.col(f"_r.{s}").alias(s) for s in slots])
     kinds = infer_types(data, names)
     typed = data.select(
         "line_no", *[ct.typed(F.col(f"_v{i}"), kinds[name]).alias(name) for i, name in enumerate(names)]
@@ -173,15 +176,27 @@ def csv_inferred_ingest_job(spark: SparkSession, tables_dir: str, file_name: str
 # ---------------------------------------------------------------- merge load
 
 
-def passing_files(lines: DataFrame) -> DataFrame:
-    return file_validation(lines).where(F.col("status") == "ok").select("file_name")
-
-
-def _keyed_csv_rows(lines: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Keyed rows of every line of the service's files that bind (failed files are filtered later)."""
-    classified = ct.classify_lines(lines.where(F.col("file_name").startswith(spec.name + "_")))
-    rows = ct.bind(classified, spec).withColumnRenamed("file_name", "source_file")
-    return with_row_key(rows, spec)
+def _status_of_files(classified: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_validation`` computed from already classified lines."""
+    headers = (
+        ct.lines_with_fields(lines.where(F.col("line_no") == 1))
+        .select(
+            "file_name",
+            (
+                F.col("text")
+                == F.when(F.col("service") == "yellow", F.lit(SERVICES["yellow"].header)).when(
+                    F.col("service") == "green", F.lit(SERVICES["green"].header)
+                )
+            ).alias("header_ok"),
+        )
+        .groupBy("file_name")
+        .agg(F.bool_and(F.coalesce("header_ok", F.lit(False))).alias("header_ok"))
+    )
+    bad = classified.groupBy("file_name").agg(F.count("reason").alias("bad_lines"))
+    files = lines.select("file_name").distinct()
+    out = files.join(headers, "file_name", "left").join(bad, "file_name", "left")
+    failed = (F.coalesce("bad_lines", F.lit(0)) > 0) | (F.col("header_ok") == F.lit(False))
+    return out.select("file_name", F.when(failed, "failed").otherwise("ok").alias("status"))
 
 
 def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target: str) -> DataFrame:
@@ -193,14 +208,16 @@ def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target
     spark = lines.sparkSession
     year, mon = (int(x) for x in month.split("-"))
     name = spec.file_name(year, mon)
-    status = file_validation(lines.where(F.col("file_name") == F.lit(name))).select("status").first()
-    ok_files = passing_files(lines.where(F.col("file_name").startswith(spec.name + "_")))
-    keyed = _keyed_csv_rows(lines, spec)
-    earlier = keyed.where(F.col("filename") < F.lit(name[:-3])).join(
-        F.broadcast(ok_files.select(F.regexp_replace("file_name", r"\.gz$", "").alias("filename"))), "filename", "left_semi"
-    )
+    service_lines = lines.where(F.col("file_name").startswith(spec.name + "_") & (F.col("file_name") <= F.lit(name)))
+    classified = ct.classify_lines(service_lines)
+    status = _status_of_files(classified, service_lines)
+    ok_files = status.where(F.col("status") == "ok").select("file_name")
+    rows = ct.bind(classified, spec).join(F.broadcast(ok_files), "file_name", "left_semi")
+    keyed = with_row_key(rows.withColumnRenamed("file_name", "source_file"), spec)
+    earlier = keyed.where(F.col("filename") < F.lit(name[:-3]))
     merge_insert_only(earliest_file_rows(earlier), target, spec)
-    if status is None or status.status != "ok":
+    this = status.where(F.col("file_name") == F.lit(name)).first()
+    if this is None or this.status != "ok":
         return spark.createDataFrame([], spec.keyed_schema)
     return merge_insert_only(keyed.where(F.col("filename") == F.lit(name[:-3])), target, spec)
 

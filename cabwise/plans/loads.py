@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.functions.keys import row_key, with_row_key
+from cabwise.operators.partitioning import spread
 from cabwise.operators.merge import KEY, earliest_file_rows, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
 from cabwise.session import new_work_dir, path_exists
@@ -198,6 +199,7 @@ def load_audit_job(spark: SparkSession, tables_dir: str, first: str = "2019-01",
 
 def _keyed_with_first(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
     """Every delivered row with its key, whether its file is in range, and its key's first file."""
+    trips = spread(trips)
     rows = trips.select("*", row_key(trips, spec).alias(KEY))
     ranged = files_in_range(rows, spec, first, last)
     firsts = ranged.groupBy(F.col(KEY).alias("_k")).agg(F.min("source_file").alias("_first"))
@@ -264,6 +266,7 @@ def _repeated_keys(keyed: DataFrame) -> DataFrame:
 
 def duplicate_key_report(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Keys held by several rows: how many rows, files and distinct versions."""
+    trips = spread(trips)
     keyed = trips.select("*", row_key(trips, spec).alias(KEY))
     dups = _repeated_keys(keyed)
     return dups.groupBy(KEY).agg(
@@ -279,6 +282,7 @@ def duplicate_key_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_collision_report(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Keys shared by rows whose seven key fields differ."""
+    trips = spread(trips)
     keyed = trips.select(*spec.key_fields, row_key(trips, spec).alias(KEY))
     tuples = _repeated_keys(keyed).distinct()
     return tuples.groupBy(KEY).agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
@@ -290,6 +294,7 @@ def key_collision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_keys_monthly(trips: DataFrame, spec: ServiceSpec = YELLOW, rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate (HyperLogLog++) of distinct row keys per file."""
+    trips = spread(trips)
     keyed = trips.select("source_file", row_key(trips, spec).alias(KEY))
     return keyed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -1,10 +1,14 @@
-"""Binding raw CSV lines to a service layout, with Spark's own string functions.
+"""Binding raw CSV lines to a service layout.
 
 Monthly files arrive as text.  Stored as one row per line (``file_name``,
-``line_no``, ``line``), a file is parsed in parallel with no driver step:
+``line_no``, ``line``), a file is parsed in parallel with no driver step, by
+Spark's own CSV tokenizer (``from_csv``):
 
 * fields split on commas, a field may be double-quoted with ``""`` for a quote;
-* an empty unquoted field is NULL, a quoted empty field is the empty string;
+* an empty unquoted field is NULL, a quoted empty field is the empty string
+  (the tokenizer's NULL marker is a character that never occurs in the data);
+* a line whose field count differs from the layout is flagged by the
+  tokenizer's corrupt-record column;
 * a trailing carriage return is not data; line 1 is the header;
 * each field is checked against its column type before it is cast, so a bad
   value is reported, never silently turned into NULL.
@@ -15,32 +19,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabwise.operators.partitioning import spread
 from cabwise.schemas import GREEN, SERVICES, YELLOW, ServiceSpec
 
-# One CSV field after its separating comma: a quoted field (quotes doubled
-# inside) or a run of non-commas.  Lines are split with a comma put in front,
-# so every match consumes its comma and no field match is empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+BAD = "_bad_record"
+CSV_OPTIONS = {
+    "nullValue": "\u0000",
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": BAD,
+}
+
 
 def without_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """The raw tokens of a CSV line, quotes still in place."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-
-
-def token_value(token: Column) -> Column:
-    """A token's value: unquoted and unescaped; NULL for an empty unquoted token."""
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.regexp_replace(F.substr(token, F.lit(2), F.length(token) - 2), '""', '"')
-    return F.when(quoted, inner).when(token == "", F.lit(None).cast("string")).otherwise(token)
+def split_record(text: Column, names: list[str]) -> Column:
+    """A struct of the line's fields as strings, named ``names``, plus the corrupt-record flag."""
+    schema = ", ".join(f"`{n}` string" for n in names) + f", `{BAD}` string"
+    return F.from_csv(text, schema, CSV_OPTIONS)
 
 
 def fits(value: Column, kind: str) -> Column:
@@ -64,11 +66,16 @@ def typed(value: Column, kind: str) -> Column:
     return F.when(fits(value, kind), value.try_cast(kind))
 
 
+def _record_column(spec: ServiceSpec) -> str:
+    return f"_{spec.name}"
+
+
 def lines_with_fields(lines: DataFrame) -> DataFrame:
-    """Adds ``text`` (no CR), ``is_header``, ``is_blank``, ``service``, ``tokens`` and ``values``."""
+    """Adds ``text`` (no CR), ``is_header``, ``is_blank``, ``service`` and one parsed struct per layout."""
+    lines = spread(lines)
     text = without_cr(F.col("line"))
     service = F.regexp_extract(F.col("file_name"), r"^([a-z]+)_", 1)
-    return lines.select(
+    base = lines.select(
         "file_name",
         "line_no",
         "line",
@@ -76,50 +83,55 @@ def lines_with_fields(lines: DataFrame) -> DataFrame:
         (F.col("line_no") == 1).alias("is_header"),
         (text == "").alias("is_blank"),
         service.alias("service"),
-        split_fields(text).alias("tokens"),
-    ).withColumn("values", F.transform("tokens", token_value))
+    )
+    parsed = [
+        F.when(F.col("service") == spec.name, split_record(F.col("text"), spec.column_names)).alias(_record_column(spec))
+        for spec in SERVICES.values()
+    ]
+    return base.select("*", *parsed)
 
 
 def _first_bad_column(spec: ServiceSpec) -> Column:
-    checks = [
-        F.when(~fits(F.element_at(F.col("values"), i + 1), kind), F.lit(name))
-        for i, (name, kind) in enumerate(spec.columns)
-    ]
-    return F.coalesce(*checks)
+    rec = _record_column(spec)
+    return F.coalesce(*[F.when(~fits(F.col(f"{rec}.{name}"), kind), F.lit(name)) for name, kind in spec.columns])
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, staging: str | None = None) -> DataFrame:
     """Every data line (not header, not blank) with its verdict against its layout.
 
     Adds ``reason`` (``field_count``, ``bad_value`` or NULL for a good line) and
     ``bad_column`` (the first column, by position, whose value fails its type).
+    The verdicts are written to a staging folder (``staging``, or a fresh one
+    under the work folder) and read back, so every later filter on them reads
+    a stored column instead of parsing the lines again.
     """
     parsed = lines_with_fields(lines).where(~F.col("is_header") & ~F.col("is_blank"))
-    n = F.size("tokens")
-    expected = F.when(F.col("service") == "yellow", len(YELLOW.columns)).when(F.col("service") == "green", len(GREEN.columns))
-    bad_col = F.when(F.col("service") == "yellow", _first_bad_column(YELLOW)).when(
-        F.col("service") == "green", _first_bad_column(GREEN)
-    )
-    count_ok = expected.isNotNull() & (n == expected)
+    count_ok = F.lit(False)
+    bad_col = F.lit(None).cast("string")
+    for spec in (YELLOW, GREEN):
+        is_spec = F.col("service") == spec.name
+        count_ok = F.when(is_spec, F.col(f"{_record_column(spec)}.{BAD}").isNull()).otherwise(count_ok)
+        bad_col = F.when(is_spec, _first_bad_column(spec)).otherwise(bad_col)
     reason = F.when(~count_ok, "field_count").when(bad_col.isNotNull(), "bad_value")
-    return parsed.select(
+    classified = parsed.select(
         "file_name",
         "line_no",
         "line",
-        "values",
         "service",
+        *[_record_column(s) for s in SERVICES.values()],
         reason.alias("reason"),
         F.when(count_ok, bad_col).alias("bad_column"),
     )
+    from cabwise.session import materialize, new_work_dir
+
+    return materialize(classified, staging or new_work_dir(lines.sparkSession, "csv-staging"))
 
 
 def bind(classified: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Typed layout columns of good lines, ``line_no`` (and ``file_name``) first."""
-    cols = [
-        typed(F.element_at(F.col("values"), i + 1), kind).alias(name)
-        for i, (name, kind) in enumerate(spec.columns)
-    ]
-    return classified.where(F.col("reason").isNull()).select("file_name", "line_no", *cols)
+    """Typed layout columns of good lines, ``file_name`` and ``line_no`` first."""
+    rec = _record_column(spec)
+    cols = [typed(F.col(f"{rec}.{name}"), kind).alias(name) for name, kind in spec.columns]
+    return classified.where(F.col("reason").isNull() & (F.col("service") == spec.name)).select("file_name", "line_no", *cols)
 
 
 def service_for(file_name: str) -> ServiceSpec:
