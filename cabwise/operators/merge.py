@@ -48,10 +48,15 @@ def earliest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -
 
     This is what loading the files one at a time in name order keeps.  The
     per-key minimum is a partial aggregation, so a key repeated across many
-    rows is combined before the shuffle.
+    rows (all key fields NULL, say) is combined before the shuffle.  The rows
+    then join it on the key alone, which reuses the aggregate's partitioning,
+    and adaptive execution splits a key that holds a large share of the rows.
     """
     firsts = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"))
-    cond = (F.col(key) == F.col("_k")) & (F.col(file_col) == F.col("_first"))
+    # _first is the key's smallest file name, so "<=" holds exactly for the rows of that
+    # file; unlike "=", it does not become a second join key, so both sides stay
+    # partitioned by the row key alone.
+    cond = (F.col(key) == F.col("_k")) & (F.col(file_col) <= F.col("_first"))
     return keyed.join(firsts, cond, "left_semi")
 
 

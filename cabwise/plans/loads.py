@@ -14,27 +14,16 @@ copy of a key (a re-delivery, or a correction of a tip) is ignored.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabwise.functions.keys import row_key, with_row_key
 from cabwise.operators.partitioning import spread
 from cabwise.operators.merge import KEY, earliest_file_rows, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
-from cabwise.session import new_work_dir, path_exists
+from cabwise.session import list_dir, new_work_dir, path_exists, touch
 from cabwise.sources.tables import read_trips
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("committed_at", T.TimestampNTZType(), True),
-    ]
-)
-
-
 def _months(first: str, last: str) -> list[str]:
     """``yyyy-MM`` values from ``first`` to ``last`` inclusive."""
     y, m = (int(x) for x in first.split("-"))
@@ -135,16 +124,12 @@ def green_backfill_job(spark: SparkSession, tables_dir: str, first: str = "2019-
 
 
 def read_progress(spark: SparkSession, progress: str) -> set[str]:
-    """File names whose merge is recorded as committed."""
-    if not path_exists(spark, progress):
-        return set()
-    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress).select("file_name").distinct().collect()
-    return {r.file_name for r in rows}
+    """File names whose merge is recorded as committed (one marker file each)."""
+    return set(list_dir(spark, progress))
 
 
 def _record_progress(spark: SparkSession, progress: str, file_name: str) -> None:
-    now = _dt.datetime.now().replace(microsecond=0)
-    spark.createDataFrame([(file_name, now)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress)
+    touch(spark, f"{progress}/{file_name}")
 
 
 def backfill_sequential(

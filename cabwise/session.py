@@ -52,6 +52,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (parent folders included)."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back.
 

@@ -106,22 +106,27 @@ def classify_lines(lines: DataFrame, staging: str | None = None) -> DataFrame:
     a stored column instead of parsing the lines again.
     """
     parsed = lines_with_fields(lines).where(~F.col("is_header") & ~F.col("is_blank"))
-    count_ok = F.lit(False)
-    bad_col = F.lit(None).cast("string")
-    for spec in (YELLOW, GREEN):
-        is_spec = F.col("service") == spec.name
-        count_ok = F.when(is_spec, F.col(f"{_record_column(spec)}.{BAD}").isNull()).otherwise(count_ok)
-        bad_col = F.when(is_spec, _first_bad_column(spec)).otherwise(bad_col)
-    reason = F.when(~count_ok, "field_count").when(bad_col.isNotNull(), "bad_value")
-    classified = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        "service",
-        *[_record_column(s) for s in SERVICES.values()],
-        reason.alias("reason"),
-        F.when(count_ok, bad_col).alias("bad_column"),
+    records = [_record_column(s) for s in SERVICES.values()]
+    # One branch per layout keeps each generated method small enough to compile.
+    branches = []
+    for spec in SERVICES.values():
+        rec = _record_column(spec)
+        count_ok = F.col(f"{rec}.{BAD}").isNull()
+        bad_col = _first_bad_column(spec)
+        branches.append(
+            parsed.where(F.col("service") == spec.name).select(
+                "file_name", "line_no", "line", "service", *records,
+                F.when(~count_ok, "field_count").when(bad_col.isNotNull(), "bad_value").alias("reason"),
+                F.when(count_ok, bad_col).alias("bad_column"),
+            )
+        )
+    unknown = parsed.where(~F.col("service").isin(*SERVICES)).select(
+        "file_name", "line_no", "line", "service", *records,
+        F.lit("field_count").alias("reason"), F.lit(None).cast("string").alias("bad_column"),
     )
+    classified = branches[0]
+    for b in branches[1:] + [unknown]:
+        classified = classified.unionByName(b)
     from cabwise.session import materialize, new_work_dir
 
     return materialize(classified, staging or new_work_dir(lines.sparkSession, "csv-staging"))

@@ -54,7 +54,7 @@ def merge_arriving_files(
     target: str,
     checkpoint: str,
     arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Merge every file landing in ``landing`` into the keyed table at ``target``.
