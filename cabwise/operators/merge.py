@@ -83,6 +83,8 @@ def merge_insert_only(batch: DataFrame, target: str, spec: ServiceSpec, key: str
     (
         new_rows.withColumn(LOAD, F.lit(load_id))
         .select(*_stored_schema(spec).fieldNames())
+        # Group rows by file so each task writes few, well-sized files per folder.
+        .hint("rebalance", FILE)
         .write.mode("append")
         .partitionBy(FILE, LOAD)
         .parquet(target)

@@ -58,5 +58,9 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_lake(df: DataFrame, path: str, partition_column: str, mode: str = "errorifexists") -> None:
-    """Parquet files under one folder per value of ``partition_column`` (NULL has its own folder)."""
-    df.write.mode(mode).partitionBy(partition_column).parquet(path)
+    """Parquet files under one folder per value of ``partition_column`` (NULL has its own folder).
+
+    Rows are rebalanced by the partition column first, so each folder gets a
+    few files of the advisory size rather than one small file per task.
+    """
+    df.hint("rebalance", partition_column).write.mode(mode).partitionBy(partition_column).parquet(path)
