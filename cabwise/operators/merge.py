@@ -1,14 +1,28 @@
 """Insert-only merges into a keyed trip table, and earliest-file selection.
 
-A loaded table is a Parquet folder partitioned by ``filename`` (the monthly
-file a row came from) and ``load_id`` (one value per merge).  A merge never
-updates or deletes: it appends the batch rows whose key is not yet in the
-table, every copy of such a key in the batch included.  Because the table
-already holds every key it has seen, re-running a merge appends nothing, so a
-load interrupted after its write is safe to repeat.
-
-The anti join reads only the key column of the table.  Its shuffle partitions
-both sides by key; adaptive execution splits a skewed key partition.
+A loaded table is a Parquet folder partitioned by ``key_month`` and
+``load_id`` (one value per merge).  A merge never updates or deletes: it
+appends the batch rows whose key is not yet in the table, every copy of such
+a key in the batch included.  Because the table already holds every key it has
+seen, re-running a merge appends nothing, so a load interrupted after its
+write is safe to repeat.
+
+``key_month`` bounds which stored rows a new row's key can equal.  The key is
+the MD5 of seven texts concatenated without separators; equal keys mean equal
+concatenations.  A printed timestamp holds exactly one space at a fixed
+offset, so for rows whose vendor and location texts hold no space:
+
+* with both timestamps present (``strict``) the concatenation holds two
+  spaces, and their positions fix where vendor, pickup and drop-off end: two
+  strict rows with one key have the same pickup text, hence the same month;
+* with a timestamp missing (``~loose``) it holds fewer than two spaces, so
+  such a row never shares a key with a strict row.
+
+Rows with a space in vendor or location text, or a year Spark does not print
+with four digits, are ``~wild`` and compared with everything.  A strict row is
+therefore checked against its own pickup month and ``~wild``; a loose row
+against ``~loose`` and ``~wild``; a wild row against the whole table.  A
+monthly merge reads the key column of a few months, not of the whole history.
 """
 
 from __future__ import annotations
@@ -16,7 +30,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +40,29 @@ from cabwise.session import path_exists
 KEY = "unique_row_id"
 FILE = "filename"
 LOAD = "load_id"
+KEY_MONTH = "key_month"
+LOOSE = "~loose"
+WILD = "~wild"
 
 
 def _stored_schema(spec: ServiceSpec) -> T.StructType:
-    fields = [f for f in spec.keyed_schema.fields if f.name != FILE]
-    return T.StructType(fields + [T.StructField(FILE, T.StringType(), True), T.StructField(LOAD, T.StringType(), True)])
+    return T.StructType(
+        spec.keyed_schema.fields
+        + [T.StructField(KEY_MONTH, T.StringType(), True), T.StructField(LOAD, T.StringType(), True)]
+    )
+
+
+def key_month(spec: ServiceSpec) -> Column:
+    """The partition of the loaded table that can hold rows sharing a row's key."""
+    texts = [F.coalesce(F.col(c), F.lit("")) for c in ("VendorID", "PULocationID", "DOLocationID")]
+    spaced = texts[0].contains(" ") | texts[1].contains(" ") | texts[2].contains(" ")
+    pu, do = F.col(spec.pickup), F.col(spec.dropoff)
+    odd_year = (F.year(pu) < 1) | (F.year(pu) > 9999) | (F.year(do) < 1) | (F.year(do) > 9999)
+    return (
+        F.when(spaced | F.coalesce(odd_year, F.lit(False)), F.lit(WILD))
+        .when(pu.isNull() | do.isNull(), F.lit(LOOSE))
+        .otherwise(F.date_format(pu, "yyyy-MM"))
+    )
 
 
 def read_target(spark: SparkSession, target: str, spec: ServiceSpec, load_id: str | None = None) -> DataFrame:
@@ -43,6 +75,14 @@ def read_target(spark: SparkSession, target: str, spec: ServiceSpec, load_id: st
     return df.select(*spec.keyed_columns)
 
 
+def _stored_keys(spark: SparkSession, target: str, spec: ServiceSpec, parts: list[str] | None) -> DataFrame:
+    """The key column of the given ``key_month`` partitions (all when ``parts`` is None)."""
+    df = spark.read.schema(_stored_schema(spec)).parquet(target)
+    if parts is not None:
+        df = df.where(F.col(KEY_MONTH).isin(*parts))
+    return df.select(KEY)
+
+
 def earliest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
     """Rows whose file is the smallest file name holding their key, every copy kept.
 
@@ -74,19 +114,33 @@ def merge_insert_only(batch: DataFrame, target: str, spec: ServiceSpec, key: str
     """
     spark = batch.sparkSession
     load_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    batch = batch.select(*spec.keyed_columns)
+    batch = batch.select(*spec.keyed_columns).withColumn(KEY_MONTH, key_month(spec))
     if path_exists(spark, target):
-        existing = read_target(spark, target, spec).select(key)
-        new_rows = batch.join(existing, key, "left_anti")
+        # Which partitions the batch touches: a handful of month names.
+        present = sorted(r[0] for r in batch.select(KEY_MONTH).distinct().collect())
+        months = [m for m in present if not m.startswith("~")]
+        parts = []
+        if months:
+            strict = batch.where(~F.col(KEY_MONTH).startswith("~"))
+            parts.append(strict.join(_stored_keys(spark, target, spec, months + [WILD]), key, "left_anti"))
+        if LOOSE in present:
+            loose = batch.where(F.col(KEY_MONTH) == LOOSE)
+            parts.append(loose.join(_stored_keys(spark, target, spec, [LOOSE, WILD]), key, "left_anti"))
+        if WILD in present:
+            wild = batch.where(F.col(KEY_MONTH) == WILD)
+            parts.append(wild.join(_stored_keys(spark, target, spec, None), key, "left_anti"))
+        new_rows = parts[0] if parts else batch.limit(0)
+        for p in parts[1:]:
+            new_rows = new_rows.unionByName(p)
     else:
         new_rows = batch
     (
         new_rows.withColumn(LOAD, F.lit(load_id))
         .select(*_stored_schema(spec).fieldNames())
-        # Group rows by file so each task writes few, well-sized files per folder.
-        .hint("rebalance", FILE)
+        # Group rows by partition so each task writes few, well-sized files per folder.
+        .hint("rebalance", KEY_MONTH)
         .write.mode("append")
-        .partitionBy(FILE, LOAD)
+        .partitionBy(KEY_MONTH, LOAD)
         .parquet(target)
     )
     return read_target(spark, target, spec, load_id)

@@ -127,3 +127,40 @@ def test_approx_distinct_keys_within_five_percent(spark, sf01):
     for r in est.join(exact, "source_file").collect():
         assert r.rows == r.n
         assert abs(r.distinct_keys_est - r.exact) <= 0.05 * r.exact
+
+
+def test_keys_colliding_across_months_are_still_found(spark):
+    # Made-up rows for the test: a NULL pickup shifts the drop-off into the pickup's place,
+    # so these two rows share one key although their pickup months differ.
+    cols = GREEN.column_names
+    a = dict.fromkeys(cols)
+    a.update(VendorID="2", lpep_pickup_datetime=None, lpep_dropoff_datetime=dt.datetime(2019, 10, 1, 0, 39, 58),
+             PULocationID="112", DOLocationID="196", fare_amount=18.0, trip_distance=5.88)
+    b = dict(a, lpep_pickup_datetime=dt.datetime(2019, 10, 1, 0, 39, 58), lpep_dropoff_datetime=None)
+    c = dict(a, VendorID="2 ", lpep_pickup_datetime=dt.datetime(2019, 12, 1), lpep_dropoff_datetime=dt.datetime(2019, 12, 1))
+    d = dict(c, VendorID="2", PULocationID=" 112")
+    df = spark.createDataFrame([("f1.csv.gz",) + tuple(r[k] for k in cols) for r in (a, c)], GREEN.trips_schema)
+    later = spark.createDataFrame([("f2.csv.gz",) + tuple(r[k] for k in cols) for r in (b, d)], GREEN.trips_schema)
+    from cabwise.functions.keys import with_row_key
+
+    keyed_a, keyed_b = with_row_key(df, GREEN), with_row_key(later, GREEN)
+    assert {r[0] for r in keyed_a.collect()} & {r[0] for r in keyed_b.collect()}
+    target = new_work_dir(spark, "test-cross-month")
+    assert merge_insert_only(keyed_a, target, GREEN).count() == 2
+    appended = merge_insert_only(keyed_b, target, GREEN).collect()
+    shared = {r[0] for r in keyed_a.collect()} & {r[0] for r in keyed_b.collect()}
+    assert {r[0] for r in appended} == {r[0] for r in keyed_b.collect()} - shared
+
+
+def test_merge_reads_only_the_batch_months(spark, sf001):
+    from cabwise.operators import merge as m
+
+    trips = read_trips(spark, sf001, YELLOW)
+    target = new_work_dir(spark, "test-pruning")
+    loads.backfill(trips, YELLOW, "2019-01", "2019-06", target)
+    months = [r[0] for r in spark.read.parquet(target).select("key_month").distinct().collect()]
+    assert len(months) > 3
+    keys = m._stored_keys(spark, target, YELLOW, ["2019-03", m.WILD])
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "key_month" in plan
+    assert "2019-03" in plan.split("PartitionFilters")[1].split("]")[0]
