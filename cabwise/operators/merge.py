@@ -21,8 +21,10 @@ offset, so for rows whose vendor and location texts hold no space:
 Rows with a space in vendor or location text, or a year Spark does not print
 with four digits, are ``~wild`` and compared with everything.  A strict row is
 therefore checked against its own pickup month and ``~wild``; a loose row
-against ``~loose`` and ``~wild``; a wild row against the whole table.  A
-monthly merge reads the key column of a few months, not of the whole history.
+against ``~loose`` and ``~wild``; a wild row against the whole table.  One
+anti join reads the union of the partitions a batch needs (extra partitions
+cannot hold a matching key), so a monthly merge reads the key column of a few
+months, not of the whole history.
 """
 
 from __future__ import annotations
@@ -106,41 +108,34 @@ def with_first_file(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> D
     return keyed.join(firsts, F.col(key) == F.col("_k"), "inner").drop("_k")
 
 
-def merge_insert_only(batch: DataFrame, target: str, spec: ServiceSpec, key: str = KEY) -> DataFrame:
+def merge_insert_only(
+    batch: DataFrame, target: str, spec: ServiceSpec, key: str = KEY, rebalance: bool = False
+) -> DataFrame:
     """Append the batch rows whose ``key`` the table at ``target`` does not hold.
 
     Creates the table on first use.  Returns the appended rows, read back from
-    the files this merge wrote.
+    the files this merge wrote.  ``rebalance`` groups the rows by partition
+    before writing; use it for batches spanning many months (a backfill), where
+    every task would otherwise write a small file into every month's folder.
     """
     spark = batch.sparkSession
     load_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     batch = batch.select(*spec.keyed_columns).withColumn(KEY_MONTH, key_month(spec))
     if path_exists(spark, target):
-        # Which partitions the batch touches: a handful of month names.
-        present = sorted(r[0] for r in batch.select(KEY_MONTH).distinct().collect())
-        months = [m for m in present if not m.startswith("~")]
-        parts = []
-        if months:
-            strict = batch.where(~F.col(KEY_MONTH).startswith("~"))
-            parts.append(strict.join(_stored_keys(spark, target, spec, months + [WILD]), key, "left_anti"))
-        if LOOSE in present:
-            loose = batch.where(F.col(KEY_MONTH) == LOOSE)
-            parts.append(loose.join(_stored_keys(spark, target, spec, [LOOSE, WILD]), key, "left_anti"))
+        # Which partitions the batch touches: a handful of month names (only the
+        # columns behind key_month are read for this, not the keys).
+        present = {r[0] for r in batch.select(KEY_MONTH).distinct().collect()}
         if WILD in present:
-            wild = batch.where(F.col(KEY_MONTH) == WILD)
-            parts.append(wild.join(_stored_keys(spark, target, spec, None), key, "left_anti"))
-        new_rows = parts[0] if parts else batch.limit(0)
-        for p in parts[1:]:
-            new_rows = new_rows.unionByName(p)
+            parts = None
+        else:
+            # Strict and loose keys never coincide, so reading both kinds of
+            # partitions for the whole batch removes nothing it should keep.
+            parts = sorted(present | {WILD})
+        new_rows = batch.join(_stored_keys(spark, target, spec, parts), key, "left_anti")
     else:
         new_rows = batch
-    (
-        new_rows.withColumn(LOAD, F.lit(load_id))
-        .select(*_stored_schema(spec).fieldNames())
-        # Group rows by partition so each task writes few, well-sized files per folder.
-        .hint("rebalance", KEY_MONTH)
-        .write.mode("append")
-        .partitionBy(KEY_MONTH, LOAD)
-        .parquet(target)
-    )
+    out = new_rows.withColumn(LOAD, F.lit(load_id)).select(*_stored_schema(spec).fieldNames())
+    if rebalance:
+        out = out.hint("rebalance", KEY_MONTH)
+    out.write.mode("append").partitionBy(KEY_MONTH, LOAD).parquet(target)
     return read_target(spark, target, spec, load_id)

@@ -215,7 +215,7 @@ def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target
     rows = ct.bind(classified, spec).join(F.broadcast(ok_files), "file_name", "left_semi")
     keyed = with_row_key(rows.withColumnRenamed("file_name", "source_file"), spec)
     earlier = keyed.where(F.col("filename") < F.lit(name[:-3]))
-    merge_insert_only(earliest_file_rows(earlier), target, spec)
+    merge_insert_only(earliest_file_rows(earlier), target, spec, rebalance=True)
     this = status.where(F.col("file_name") == F.lit(name)).first()
     if this is None or this.status != "ok":
         return spark.createDataFrame([], spec.keyed_schema)

@@ -87,7 +87,7 @@ def _month_load_job(spark: SparkSession, tables_dir: str, spec: ServiceSpec, mon
     name = spec.file_name(year, mon)
     # The table as the scheduler leaves it: every file sorting before this one, loaded in order.
     earlier = trips.where(F.col("source_file").startswith(f"{spec.name}_tripdata_") & (F.col("source_file") < F.lit(name)))
-    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec)), target, spec)
+    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec)), target, spec, rebalance=True)
     return month_load(trips, spec, month, target)
 
 
@@ -109,7 +109,7 @@ def backfill_rows(trips: DataFrame, spec: ServiceSpec, first: str, last: str) ->
 
 def backfill(trips: DataFrame, spec: ServiceSpec, first: str, last: str, target: str) -> DataFrame:
     """Load a range of months into ``target`` in one run; returns the whole table."""
-    merge_insert_only(backfill_rows(trips, spec, first, last), target, spec)
+    merge_insert_only(backfill_rows(trips, spec, first, last), target, spec, rebalance=True)
     return read_target(trips.sparkSession, target, spec)
 
 
