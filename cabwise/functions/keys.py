@@ -40,9 +40,6 @@ def with_row_key(df: DataFrame, spec: ServiceSpec, file_column: str = "source_fi
 
     Returns the loaded-table shape: key, file name, then the service layout.
     """
-    from cabwise.operators.partitioning import spread
-
-    df = spread(df)
     filename = F.regexp_replace(F.col(file_column), r"\.gz$", "")
     return df.select(
         row_key(df, spec).alias("unique_row_id"),

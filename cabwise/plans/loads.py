@@ -62,7 +62,7 @@ def files_in_range(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -
 
 def trip_row_key(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Every trip with ``unique_row_id`` and ``filename`` in front of its layout columns."""
-    return with_row_key(trips, spec)
+    return with_row_key(spread(trips), spec)
 
 
 def trip_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def _month_load_job(spark: SparkSession, tables_dir: str, spec: ServiceSpec, mon
     name = spec.file_name(year, mon)
     # The table as the scheduler leaves it: every file sorting before this one, loaded in order.
     earlier = trips.where(F.col("source_file").startswith(f"{spec.name}_tripdata_") & (F.col("source_file") < F.lit(name)))
-    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec)), target, spec, rebalance=True)
+    merge_insert_only(earliest_file_rows(with_row_key(spread(earlier), spec)), target, spec, rebalance=True)
     return month_load(trips, spec, month, target)
 
 
@@ -104,7 +104,7 @@ def green_month_load_job(spark: SparkSession, tables_dir: str, month: str = "201
 
 def backfill_rows(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
     """What loading the months ``first``..``last`` one at a time keeps, as one plan."""
-    return earliest_file_rows(with_row_key(files_in_range(trips, spec, first, last), spec))
+    return earliest_file_rows(with_row_key(spread(files_in_range(trips, spec, first, last)), spec))
 
 
 def backfill(trips: DataFrame, spec: ServiceSpec, first: str, last: str, target: str) -> DataFrame:
