@@ -14,7 +14,7 @@ from cabwise.functions.keys import with_row_key
 from cabwise.operators.merge import earliest_file_rows, merge_insert_only
 from cabwise.operators.ranking import with_row_index
 from cabwise.schemas import SERVICES, ServiceSpec, service
-from cabwise.session import new_work_dir
+from cabwise.session import new_work_dir, write_version
 from cabwise.sources import csv_text as ct
 from cabwise.sources.tables import read_csv_lines
 
@@ -146,7 +146,11 @@ def infer_types(values: DataFrame, names: list[str]) -> dict[str, str]:
 
 
 def csv_inferred_ingest(lines: DataFrame, file_name: str, target: str) -> DataFrame:
-    """Load one file with types inferred from its values and a 0-based ``index``; replaces ``target``."""
+    """Load one file with types inferred from its values and a 0-based ``index``.
+
+    The rows become the newest version under ``target`` (the table's current
+    contents); the data read back from that version is returned.
+    """
     import csv
 
     spark = lines.sparkSession
@@ -163,9 +167,9 @@ def csv_inferred_ingest(lines: DataFrame, file_name: str, target: str) -> DataFr
     typed = data.select(
         "line_no", *[ct.typed(F.col(f"_v{i}"), kinds[name]).alias(name) for i, name in enumerate(names)]
     )
-    indexed = with_row_index(typed, [F.col("line_no")], "index", scratch_path=f"{target}_index_work")
-    indexed.select("index", *names).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    indexed = with_row_index(typed, [F.col("line_no")], "index", scratch_path=new_work_dir(spark, "row-index"))
+    # A new version replaces the table; earlier versions stay where they are.
+    return spark.read.parquet(write_version(indexed.select("index", *names), target))
 
 
 def csv_inferred_ingest_job(spark: SparkSession, tables_dir: str, file_name: str = "yellow_tripdata_2021-02.csv.gz") -> DataFrame:

@@ -65,3 +65,25 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def version_name() -> str:
+    """A sortable, unique folder name for one version of a replaced table."""
+    import datetime as _dt
+
+    return "v-" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def write_version(df: DataFrame, root: str, name: str | None = None) -> str:
+    """Write ``df`` as a new version folder under ``root``; older versions are left in place."""
+    path = f"{root.rstrip('/')}/{name or version_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder under ``root`` (one holding a ``_SUCCESS`` marker)."""
+    for name in reversed(list_dir(spark, root)):
+        if path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{root.rstrip('/')}/{name}"
+    return None

@@ -2,7 +2,8 @@
 
 Tables are external (they keep their data at a given location), so a table
 definition can be dropped and re-registered over the same files, and a new
-session can attach to tables written by an earlier one.
+session can attach to tables written by an earlier one.  Replacing a table
+points it at a new version folder; no job deletes data it did not write.
 """
 
 from __future__ import annotations
@@ -21,11 +22,24 @@ def table_create(df: DataFrame, name: str, location: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def table_replace_empty(df: DataFrame, name: str, location: str) -> None:
-    """Replace ``name`` with an empty table of ``df``'s schema."""
+def table_replace_empty(df: DataFrame, name: str, location: str) -> str:
+    """Replace ``name`` with an empty table of ``df``'s schema.
+
+    The new table lives in a fresh version folder under ``location``; the
+    previous version's files are left untouched (an external table's data is
+    never deleted), so a reader of the old version is not cut off mid-scan.
+    Returns the new version's folder.
+    """
+    from cabwise.session import version_name
+
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.createDataFrame([], df.schema).write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    path = f"{location.rstrip('/')}/{version_name()}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.createDataFrame([], df.schema).write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(name)
+    return path
 
 
 def table_append(df: DataFrame, name: str) -> None:

@@ -11,11 +11,13 @@ can be re-delivered or back-filled years later, so state is never dropped.
   repeated after a restart appends nothing, which makes the sink exactly-once.
 * ``daily_zone_revenue_stream``, ``file_audit_stream`` and
   ``brand_average_stream`` keep running aggregates in the state store and
-  rewrite their (small) result table after every micro-batch.
+  write their (small) full result as a new version after every micro-batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from cabwise.operators.merge import merge_insert_only, read_target
 from cabwise.plans.product_reports import brand_average_from_sums
 from cabwise.schemas import ServiceSpec
 from cabwise.sources import product_feed as pf
+from cabwise.session import latest_version, write_version
 from cabwise.sources.tables import PRODUCT_DOCS_SCHEMA
 
 NO_AGE_LIMIT = "36500d"
@@ -85,13 +88,28 @@ def merge_arriving_files(
     return read_target(spark, target, spec)
 
 
-def _overwrite_result(path: str):
+def _versioned_result(path: str, finish=None):
+    """A ``foreachBatch`` sink that writes each micro-batch's full result as a new version.
+
+    Nothing is overwritten: a batch re-run after a restart writes another
+    complete version, and readers take the newest complete one.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        out = finish(batch) if finish else batch
+        write_version(out, path, f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by a streaming aggregate."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no complete result under {path}")
+    return spark.read.parquet(latest)
+
+
 def daily_zone_revenue_stream(
     spark: SparkSession, landing: str, spec: ServiceSpec, zones: DataFrame, checkpoint: str, output: str,
     available_now: bool = True,
@@ -102,11 +120,11 @@ def daily_zone_revenue_stream(
     agg = named.groupBy(F.to_date(spec.pickup).alias("pickup_day"), "Zone").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("total_revenue")
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_result(output)).option(
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_result(output)).option(
         "checkpointLocation", checkpoint
     )
     _run(writer, available_now)
-    return spark.read.parquet(output)
+    return read_result(spark, output)
 
 
 def file_audit_stream(
@@ -123,11 +141,11 @@ def file_audit_stream(
     agg = trips.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup")
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_result(output)).option(
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_result(output)).option(
         "checkpointLocation", checkpoint
     )
     _run(writer, available_now)
-    return spark.read.parquet(output)
+    return read_result(spark, output)
 
 
 def brand_average_stream(
@@ -140,9 +158,6 @@ def brand_average_stream(
         F.sum("_p").alias("price_micros"), F.count("_p").alias("prices")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        brand_average_from_sums(batch).write.mode("overwrite").parquet(output)
-
-    writer = sums.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = sums.writeStream.outputMode("complete").foreachBatch(_versioned_result(output, brand_average_from_sums)).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
-    return spark.read.parquet(output)
+    return read_result(spark, output)
