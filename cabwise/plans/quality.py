@@ -68,6 +68,25 @@ def trip_duration_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFra
     return trip_duration_anomalies(read_yellow(spark, tables_dir))
 
 
+def trip_speed_outliers(trips: DataFrame, spec: ServiceSpec = YELLOW, limit_mph: float = 100.0) -> DataFrame:
+    """Per file: timed trips, those faster on average than ``limit_mph``, and the top speed.
+
+    A trip is timed when both times and the distance are present and the
+    drop-off is after the pickup; its speed is distance over elapsed hours.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col(spec.pickup), F.col(spec.dropoff))
+    mph = F.when(seconds > 0, F.col("trip_distance") * F.lit(3600.0) / seconds)
+    return trips.select("source_file", mph.alias("_mph")).groupBy("source_file").agg(
+        F.count("_mph").alias("timed_trips"),
+        F.count(F.when(F.col("_mph") > F.lit(limit_mph), 1)).alias("over_limit"),
+        F.max("_mph").alias("max_mph"),
+    )
+
+
+def trip_speed_outliers_job(spark: SparkSession, tables_dir: str, limit_mph: float = 100.0) -> DataFrame:
+    return trip_speed_outliers(read_yellow(spark, tables_dir), YELLOW, limit_mph)
+
+
 def late_row_report(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Per file: pickups before, inside and after the file's own month, and NULL pickups."""
     trips = service_trip_union(yellow, green).select("source_file", "pickup_datetime")
@@ -187,6 +206,17 @@ SELECT source_file, COUNT(*) AS rows,
 FROM yellow_trips GROUP BY 1
 """
 
+TRIP_SPEED_OUTLIERS_SQL = """
+WITH t AS (
+  SELECT source_file,
+         CASE WHEN date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) > 0
+              THEN trip_distance * 3600.0 / date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) END AS mph
+  FROM yellow_trips
+)
+SELECT source_file, COUNT(mph) AS timed_trips, COUNT(*) FILTER (WHERE mph > 100.0) AS over_limit, MAX(mph) AS max_mph
+FROM t GROUP BY 1
+"""
+
 LATE_ROW_REPORT_SQL = """
 WITH u AS (
   SELECT source_file, tpep_pickup_datetime AS pu FROM yellow_trips

@@ -18,6 +18,7 @@ CASES = [
     (q.late_row_report_job, q.LATE_ROW_REPORT_SQL),
     (q.unmatched_location_report_job, q.UNMATCHED_LOCATION_REPORT_SQL),
     (q.zone_name_collisions_job, q.ZONE_NAME_COLLISIONS_SQL),
+    (q.trip_speed_outliers_job, q.TRIP_SPEED_OUTLIERS_SQL),
 ]
 
 
