@@ -291,7 +291,7 @@ def approx_distinct_keys_monthly_job(spark: SparkSession, tables_dir: str) -> Da
     return approx_distinct_keys_monthly(read_trips(spark, tables_dir, YELLOW))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 # DuckDB statements over views named after the stored tables.  DuckDB prints
 # doubles in shortest form with a trailing ".0" on whole values, which the key
 # rule drops.

@@ -184,7 +184,7 @@ def approx_heavy_pickup_zones_job(spark: SparkSession, tables_dir: str, share: f
     return approx_heavy_pickup_zones(read_yellow(spark, tables_dir), share)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 TRIP_NULL_PROFILE_SQL = "WITH t AS (SELECT * FROM yellow_trips) SELECT source_file, column_name, rows, nulls FROM (" + " UNION ALL ".join(
     f"SELECT source_file, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls FROM t GROUP BY 1"

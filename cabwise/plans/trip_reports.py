@@ -322,7 +322,7 @@ def service_monthly_comparison_job(spark: SparkSession, tables_dir: str) -> Data
     return service_monthly_comparison(read_yellow(spark, tables_dir), read_green(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 # DuckDB statements over views named after the stored tables; tests compare each
 # report with its statement.  Money is summed as DECIMAL, as in the reports.
 

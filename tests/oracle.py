@@ -1,4 +1,4 @@
-"""DuckDB reference runs and multiset comparison of query results."""
+"""DuckDB runs of expected-result statements, and multiset comparison of query results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Raw CSV jobs against a line-by-line reference parse written for the test."""
+"""Raw CSV jobs against a line-by-line parse written for the test."""
 
 from __future__ import annotations
 
@@ -97,13 +97,13 @@ def lines_pd(folder):
     return pd.read_parquet(os.path.join(folder, "trip_csv_lines.parquet"))
 
 
-def test_quarantine_matches_reference(spark, folder, lines_pd):
+def test_quarantine_matches_line_parse(spark, folder, lines_pd):
     expected = {k: v for k, v in verdicts(lines_pd).items() if v[0]}
     got = {(r.file_name, r.line_no): (r.reason, r.bad_column) for r in cl.bad_lines(read_csv_lines(spark, folder)).collect()}
     assert got == expected
 
 
-def test_validation_matches_reference(spark, folder, lines_pd):
+def test_validation_matches_line_parse(spark, folder, lines_pd):
     v = verdicts(lines_pd)
     got = {r.file_name: r for r in cl.file_validation(read_csv_lines(spark, folder)).collect()}
     assert set(got) == set(lines_pd.file_name)

@@ -1,4 +1,4 @@
-"""Row keys, merges and backfills against reference SQL and load-order properties."""
+"""Row keys, merges and backfills against DuckDB statements and load-order properties."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality and sizing reports against reference SQL and exact counts."""
+"""Quality and sizing reports against DuckDB statements and exact counts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Trip reports against their reference SQL on the stored tables."""
+"""Trip reports against DuckDB statements of their expected results."""
 
 from __future__ import annotations
 
