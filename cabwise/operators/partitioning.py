@@ -24,8 +24,12 @@ def spread(df: DataFrame, min_partitions: int | None = None, pin: bool = False)
     """``df`` with at least the cluster's default parallelism in partitions (batch inputs only)."""
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    if partitions >= target:
         return df
     spread_df = df.repartition(target)
     if not pin:
