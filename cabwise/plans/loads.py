@@ -219,9 +219,15 @@ def ignored_correction_report(trips: DataFrame, spec: ServiceSpec = YELLOW, firs
     rows = _keyed_with_first(trips, spec, first, last)
     cols = [KEY] + spec.column_names
     dropped = rows.where(F.col("source_file") != F.col("_first"))
-    originals = rows.where(F.col("source_file") == F.col("_first")).select(
-        *[F.col(c).alias(f"_o_{c}") for c in cols]
-    ).distinct()
+    # Only keys that lost rows need their first file's versions: a small share of the
+    # table, so the wide de-duplication and comparison below shuffle little.
+    dropped_keys = dropped.select(F.col(KEY).alias("_dk")).distinct()
+    originals = (
+        rows.where(F.col("source_file") == F.col("_first"))
+        .join(dropped_keys, F.col(KEY) == F.col("_dk"), "left_semi")
+        .select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+        .distinct()
+    )
     same = None
     for c in cols:
         eq = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
