@@ -80,6 +80,13 @@ def month_load(trips: DataFrame, spec: ServiceSpec, month: str, target: str) ->
     return merge_insert_only(batch, target, spec)
 
 
+def load_month_files(spark: SparkSession, paths: str | list[str], spec: ServiceSpec, target: str) -> DataFrame:
+    """Merge monthly CSV files as delivered (``.csv.gz``) into ``target``; returns the appended rows."""
+    from cabwise.sources.landed_files import read_month_csv
+
+    return merge_insert_only(with_row_key(read_month_csv(spark, paths, spec), spec), target, spec)
+
+
 def _month_load_job(spark: SparkSession, tables_dir: str, spec: ServiceSpec, month: str) -> DataFrame:
     trips = read_trips(spark, tables_dir, spec)
     target = new_work_dir(spark, f"{spec.name}-month-load")
