@@ -7,7 +7,7 @@ aggregation and a shuffle of one row per group per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.time import month_start, next_month_start
@@ -173,10 +173,10 @@ def approx_heavy_pickup_zones(trips: DataFrame, share: float = 0.05) -> DataFram
     whose shuffle carries one row per location per task; the shares it reports
     are exact, well inside any sketch's error bound.
     """
+    # The total is one number (answered from Parquet footers for a plain scan).
+    total = trips.count()
     counts = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("_n"))
-    # The grouped table has one row per location, so a window over all of it is small.
-    total = F.sum("_n").over(Window.partitionBy())
-    shares = counts.select("PULocationID", (F.col("_n") / total).alias("share_est"))
+    shares = counts.select("PULocationID", (F.col("_n") / F.lit(max(total, 1))).alias("share_est"))
     return shares.where(F.col("PULocationID").isNotNull() & (F.col("share_est") >= F.lit(share)))
 
 
