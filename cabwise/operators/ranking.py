@@ -45,6 +45,7 @@ def with_row_index(df: DataFrame, order: list[Column], index_col: str = "index",
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
+    # One row per partition: small by construction.
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         index_col, (F.coalesce(F.col("_offset"), F.lit(0)) + local).cast("long")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.keys import with_row_key
+from cabwise.operators.joins import checked_broadcast
 from cabwise.operators.merge import earliest_file_rows, merge_insert_only
 from cabwise.operators.ranking import with_row_index
 from cabwise.schemas import SERVICES, ServiceSpec, service
@@ -83,7 +84,7 @@ def typed_file(lines: DataFrame, file_name: str) -> DataFrame:
     spec = ct.service_for(file_name)
     classified = ct.classify_lines(lines.where(F.col("file_name") == F.lit(file_name)))
     failed = classified.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    rows = ct.bind(classified, spec).join(F.broadcast(failed), "file_name", "left_anti")
+    rows = ct.bind(classified, spec).join(checked_broadcast(failed), "file_name", "left_anti")
     return rows.select("line_no", *spec.column_names)
 
 
@@ -216,7 +217,7 @@ def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target
     classified = ct.classify_lines(service_lines)
     status = _status_of_files(classified, service_lines)
     ok_files = status.where(F.col("status") == "ok").select("file_name")
-    rows = ct.bind(classified, spec).join(F.broadcast(ok_files), "file_name", "left_semi")
+    rows = ct.bind(classified, spec).join(checked_broadcast(ok_files), "file_name", "left_semi")
     keyed = with_row_key(rows.withColumnRenamed("file_name", "source_file"), spec)
     earlier = keyed.where(F.col("filename") < F.lit(name[:-3]))
     merge_insert_only(earliest_file_rows(earlier), target, spec, rebalance=True)

@@ -111,6 +111,7 @@ def largest_tip_dropoff_zone(
         wanted = zones.where(F.col("LocationID") == F.lit(default_location)).select(F.col("Zone").alias("_wanted"))
     else:
         wanted = rows.sparkSession.createDataFrame([(zone,)], "_wanted string")
+    # One zone name at most (zone ids are unique), so broadcasting it is always small.
     rows = rows.join(F.broadcast(wanted), F.col("pickup_zone") == F.col("_wanted"), "left_semi")
     rows = with_zone(rows, zones, "DOLocationID", {"Zone": "dropoff_zone"})
     groups = rows.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))
