@@ -21,7 +21,7 @@ from cabwise.functions.keys import row_key, with_row_key
 from cabwise.operators.partitioning import spread
 from cabwise.operators.merge import KEY, earliest_file_rows, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
-from cabwise.session import list_dir, new_work_dir, path_exists, touch
+from cabwise.session import list_dir, new_work_dir, touch
 from cabwise.sources.tables import read_trips
 
 def _months(first: str, last: str) -> list[str]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabwise.operators.partitioning import spread
-from cabwise.schemas import GREEN, SERVICES, YELLOW, ServiceSpec
+from cabwise.schemas import SERVICES, ServiceSpec
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
