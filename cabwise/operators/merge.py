@@ -108,15 +108,32 @@ def with_first_file(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> D
     return keyed.join(firsts, F.col(key) == F.col("_k"), "inner").drop("_k")
 
 
+def key_months_by_file(trips: DataFrame, spec: ServiceSpec) -> dict[str, set[str]]:
+    """``key_month`` values present in each source file: one small aggregate for many merges."""
+    rows = trips.select("source_file", key_month(spec).alias(KEY_MONTH)).distinct().collect()
+    out: dict[str, set[str]] = {}
+    for r in rows:
+        out.setdefault(r.source_file, set()).add(r[KEY_MONTH])
+    return out
+
+
 def merge_insert_only(
-    batch: DataFrame, target: str, spec: ServiceSpec, key: str = KEY, rebalance: bool = False
-) -> DataFrame:
+    batch: DataFrame,
+    target: str,
+    spec: ServiceSpec,
+    key: str = KEY,
+    rebalance: bool = False,
+    months: set[str] | None = None,
+    read_back: bool = True,
+) -> DataFrame | None:
     """Append the batch rows whose ``key`` the table at ``target`` does not hold.
 
     Creates the table on first use.  Returns the appended rows, read back from
-    the files this merge wrote.  ``rebalance`` groups the rows by partition
-    before writing; use it for batches spanning many months (a backfill), where
-    every task would otherwise write a small file into every month's folder.
+    the files this merge wrote (``None`` when ``read_back`` is false).
+    ``rebalance`` groups the rows by partition before writing; use it for
+    batches spanning many months (a backfill), where every task would otherwise
+    write a small file into every month's folder.  ``months`` are the batch's
+    ``key_month`` values when the caller already knows them (a superset is fine).
     """
     spark = batch.sparkSession
     load_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -124,7 +141,7 @@ def merge_insert_only(
     if path_exists(spark, target):
         # Which partitions the batch touches: a handful of month names (only the
         # columns behind key_month are read for this, not the keys).
-        present = {r[0] for r in batch.select(KEY_MONTH).distinct().collect()}
+        present = set(months) if months is not None else {r[0] for r in batch.select(KEY_MONTH).distinct().collect()}
         if WILD in present:
             parts = None
         else:
@@ -138,4 +155,4 @@ def merge_insert_only(
     if rebalance:
         out = out.hint("rebalance", KEY_MONTH)
     out.write.mode("append").partitionBy(KEY_MONTH, LOAD).parquet(target)
-    return read_target(spark, target, spec, load_id)
+    return read_target(spark, target, spec, load_id) if read_back else None

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.keys import row_key, with_row_key
 from cabwise.operators.partitioning import spread
-from cabwise.operators.merge import KEY, earliest_file_rows, merge_insert_only, read_target
+from cabwise.operators.merge import KEY, earliest_file_rows, key_months_by_file, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
-from cabwise.session import list_dir, new_work_dir, touch
+from cabwise.session import list_dir, new_work_dir, path_exists, touch
 from cabwise.sources.tables import read_trips
 
 def _months(first: str, last: str) -> list[str]:
@@ -72,12 +72,17 @@ def trip_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- single month
 
 
-def month_load(trips: DataFrame, spec: ServiceSpec, month: str, target: str) -> DataFrame:
-    """Merge the file of ``month`` into the table at ``target``; returns the appended rows."""
+def month_load(
+    trips: DataFrame, spec: ServiceSpec, month: str, target: str, months: set[str] | None = None, read_back: bool = True
+) -> DataFrame | None:
+    """Merge the file of ``month`` into the table at ``target``; returns the appended rows.
+
+    ``months`` optionally gives the file's ``key_month`` values, known in advance.
+    """
     year, mon = (int(x) for x in month.split("-"))
     name = spec.file_name(year, mon)
     batch = with_row_key(trips.where(F.col("source_file") == F.lit(name)), spec)
-    return merge_insert_only(batch, target, spec)
+    return merge_insert_only(batch, target, spec, months=months, read_back=read_back)
 
 
 def load_month_files(spark: SparkSession, paths: str | list[str], spec: ServiceSpec, target: str) -> DataFrame:
@@ -158,6 +163,19 @@ def backfill_sequential(
     """
     spark = trips.sparkSession
     done = read_progress(spark, progress)
+    # Split the range's rows by source file once, so each step reads only its own
+    # file's partition instead of scanning the whole table again.  A restarted run
+    # reuses the split when it was completed.
+    by_file = f"{progress.rstrip('/')}-by-file"
+    if not path_exists(spark, f"{by_file}/_SUCCESS"):
+        if path_exists(spark, by_file):
+            by_file = new_work_dir(spark, "backfill-by-file")
+        files_in_range(trips, spec, first, last).hint("rebalance", "source_file").write.partitionBy(
+            "source_file"
+        ).parquet(by_file)
+    trips = spark.read.schema(spec.trips_schema).parquet(by_file)
+    # Every file's key months in one pass, instead of one listing job per merge.
+    months_of = key_months_by_file(trips, spec)
     merged = 0
     for month in _months(first, last):
         year, mon = (int(x) for x in month.split("-"))
@@ -166,7 +184,7 @@ def backfill_sequential(
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        month_load(trips, spec, month, target)
+        month_load(trips, spec, month, target, months=months_of.get(name, set()), read_back=False)
         _record_progress(spark, progress, name)
         merged += 1
     return read_target(spark, target, spec)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabwise.functions.keys import with_row_key
 from cabwise.functions.money import exact_sum, micros
 from cabwise.operators.joins import checked_broadcast, with_zone
-from cabwise.operators.merge import merge_insert_only, read_target
+from cabwise.operators.merge import key_months_by_file, merge_insert_only, read_target
 from cabwise.plans.product_reports import brand_average_from_sums
 from cabwise.schemas import ServiceSpec
 from cabwise.sources import product_feed as pf
@@ -88,9 +88,12 @@ def merge_arriving_files(
             order = [F.col("landed_at").asc_nulls_last(), F.col("_mtime"), F.col("source_file")]
         else:
             order = [F.col("_mtime"), F.col("source_file")]
+        months_of = key_months_by_file(batch, spec)
         for row in files.orderBy(*order).select("source_file").collect():
             rows = batch.where(F.col("source_file") == F.lit(row.source_file)).drop("_mtime")
-            merge_insert_only(with_row_key(rows, spec), target, spec)
+            merge_insert_only(
+                with_row_key(rows, spec), target, spec, months=months_of.get(row.source_file, set()), read_back=False
+            )
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
