@@ -43,6 +43,26 @@ def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigge
     return reader.parquet(landing)
 
 
+def read_landing_csv(spark: SparkSession, landing: str, spec: ServiceSpec, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of monthly CSV files landing in ``landing``, bound to ``spec``'s layout.
+
+    A bad value fails the stream (as it fails a load); the file name is ``source_file``.
+    """
+    reader = (
+        spark.readStream.schema(spec.layout_schema)
+        .option("maxFileAge", NO_AGE_LIMIT)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("nullValue", "\u0000null\u0000")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.csv(landing)
+    return rows.select(F.col("_metadata.file_name").alias("source_file"), *spec.column_names)
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -59,16 +79,22 @@ def merge_arriving_files(
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Merge every file landing in ``landing`` into the keyed table at ``target``.
 
+    ``file_format="csv"`` reads monthly files as delivered (CSV, gzipped or not,
+    with a header, in the service layout); the file name becomes ``source_file``.
+
     Files are merged one at a time: micro-batch by micro-batch, and within a
     micro-batch in ``arrivals`` order (``file_name``, ``landed_at``), falling back
     to file modification time.  Returns the table once the stream has caught up.
     """
-    stream = read_landing(spark, landing, spec.trips_schema, max_files_per_trigger).select(
-        "*", F.col("_metadata.file_modification_time").alias("_mtime")
-    )
+    if file_format == "csv":
+        stream = read_landing_csv(spark, landing, spec, max_files_per_trigger)
+    else:
+        stream = read_landing(spark, landing, spec.trips_schema, max_files_per_trigger)
+    stream = stream.select("*", F.col("_metadata.file_modification_time").alias("_mtime"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read once per file below, so keep it for the batch's duration;
