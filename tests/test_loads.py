@@ -164,3 +164,25 @@ def test_merge_reads_only_the_batch_months(spark, sf001):
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "key_month" in plan
     assert "2019-03" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_double_text_matches_shortest_plain_form_on_random_values(spark):
+    import random
+    from decimal import Decimal
+
+    from cabwise.functions.text import double_text
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(-1000, 100000), 2) for _ in range(3000)]
+    values += [rng.uniform(1, 10) * 10 ** rng.randint(-9, 14) * rng.choice((1, -1)) for _ in range(3000)]
+
+    def plain(x: float) -> str:
+        text = format(Decimal(repr(x)), "f")
+        if "." in text:
+            text = text.rstrip("0").rstrip(".")
+        return text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(double_text(F.col("x"))).collect()]
+    mismatches = [(v, g, plain(v)) for v, g in zip(values, got) if g != plain(v)]
+    assert not mismatches[:5]
