@@ -186,3 +186,26 @@ def test_double_text_matches_shortest_plain_form_on_random_values(spark):
     got = [r[0] for r in df.select(double_text(F.col("x"))).collect()]
     mismatches = [(v, g, plain(v)) for v, g in zip(values, got) if g != plain(v)]
     assert not mismatches[:5]
+
+
+def test_key_hidden_in_odd_vendor_text_is_still_found(spark):
+    # Made-up rows for the test: the first row's vendor text holds both timestamps of the
+    # second row, so the two rows share one key although only the second has times.
+    from cabwise.functions.keys import with_row_key
+
+    cols = YELLOW.column_names
+    pu, do = dt.datetime(2019, 10, 1, 0, 0, 0), dt.datetime(2019, 10, 1, 0, 10, 0)
+    odd = dict.fromkeys(cols)
+    odd.update(VendorID="22019-10-01 00:00:002019-10-01 00:10:00", PULocationID="1", DOLocationID="2",
+               fare_amount=5.0, trip_distance=1.0)
+    plain = dict(odd, VendorID="2", tpep_pickup_datetime=pu, tpep_dropoff_datetime=do)
+    first = with_row_key(spark.createDataFrame([("a.csv.gz",) + tuple(odd[c] for c in cols)], YELLOW.trips_schema), YELLOW)
+    second = with_row_key(spark.createDataFrame([("b.csv.gz",) + tuple(plain[c] for c in cols)], YELLOW.trips_schema), YELLOW)
+    assert first.first().unique_row_id == second.first().unique_row_id
+    target = new_work_dir(spark, "test-wild")
+    assert merge_insert_only(first, target, YELLOW).count() == 1
+    assert merge_insert_only(second, target, YELLOW).count() == 0
+    # And the other way round: a strict row first, then the odd one.
+    target2 = new_work_dir(spark, "test-wild2")
+    assert merge_insert_only(second, target2, YELLOW).count() == 1
+    assert merge_insert_only(first, target2, YELLOW).count() == 0
