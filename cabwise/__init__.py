@@ -7,4 +7,4 @@ DataFrame plan: Catalyst prunes columns, pushes filters into Parquet scans and
 chooses join strategies; no job funnels data through the driver.
 """
 
-__all__ = ["schemas"]
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sinks", "sources", "streaming"]
