@@ -1,0 +1,25 @@
+"""The partition-count guard used before CPU-heavy steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cabwise.operators.partitioning import spread
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    df = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(df) is df
+
+
+def test_spread_widens_narrow_inputs_and_keeps_rows(spark):
+    df = spark.range(1000).coalesce(1)
+    out = spread(df)
+    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
+
+
+def test_pinned_spread_keeps_rows_under_filters(spark):
+    df = spark.range(1000).coalesce(1)
+    out = spread(df, pin=True).where(F.col("id") >= 500)
+    assert sorted(r.id for r in out.collect()) == list(range(500, 1000))
