@@ -26,7 +26,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
     while True:
         down = _to_least(edges)  # every edge points to its smaller end
         small = down.select("a", F.col("m").alias("b")).union(down.select("b", "m")).where("a > b").distinct()
@@ -34,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         up = _to_least(both)
         large = up.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).where("a > b").distinct()
         edges = materialize(large, new_work_dir(spark, "components"))
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Stars are left when each node points to one other, which points nowhere.
+        deeper = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").limit(1)
+        if deeper.isEmpty() and edges.groupBy("a").count().where("count > 1").isEmpty():
             break
-        before = state
     return nodes.join(edges.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("label"))
