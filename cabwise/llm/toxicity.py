@@ -68,17 +68,24 @@ def _norms(sizes: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, DECAY ** 6))
 
 
-def word_vectors(words: list[str]) -> np.ndarray:
-    """Normalised subsequence weights of a bounded list of words, one row for each."""
+def word_vectors(words: list[str], used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised subsequence weights, one row for each word, and the subsequences in the columns.
+
+    ``used`` names the columns; without it there is one for each subsequence that occurs.
+    """
     texts = [w.encode() for w in words]
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
     letters, starts, sizes, _ = _letters(np.frombuffer(b"".join(t + b"\n" for t in texts), np.uint8), offsets)
     owner = np.repeat(np.arange(len(words)), np.diff(offsets))
     pairs = [(owner[code > 0], code[code > 0], weight) for weight, code in _codes(letters, starts, sizes)]
-    used = np.unique(np.concatenate([code for _, code, _ in pairs]))
-    out = np.zeros((len(words), len(used)), np.float32)
+    used = np.unique(np.concatenate([code for _, code, _ in pairs])) if used is None else used
+    out = np.zeros((len(words), len(used) + 1), np.float32)
     for row, code, weight in pairs:
-        np.add.at(out, (row, np.searchsorted(used, code)), weight)
+        column = np.searchsorted(used, code)
+        known = column < len(used)
+        known[known] = used[column[known]] == code[known]
+        np.add.at(out, (row[known], column[known]), weight)
+    out = out[:, :-1]
     return out / _norms(np.array([len(t) for t in texts]))[:, None], used
 
 
@@ -102,15 +109,16 @@ def learn_table(marked: dict[str, int], plain: list[str]) -> tuple[np.ndarray, f
 
     ``marked`` tells how often each word was seen, the most frequent first: its say in the training.
     """
-    vectors, used = word_vectors([*marked, *plain])
+    first = list(marked)[:LANDMARKS * 2 // 3]
+    landmarks, used = word_vectors(first + plain[:LANDMARKS - len(first)])
+    words = [*marked, *plain]
+    kernel = np.concatenate([word_vectors(words[k:k + 500], used)[0] @ landmarks.T for k in range(0, len(words), 500)])
     signs = np.r_[np.ones(len(marked)), -np.ones(len(plain))]
-    half = LANDMARKS * 2 // 3
-    landmarks = vectors[np.r_[:min(half, len(marked)), len(marked):len(marked) + min(LANDMARKS - half, len(plain))]]
     values, axes = np.linalg.eigh(landmarks @ landmarks.T)
     axes = axes[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
     seen = np.fromiter(marked.values(), float)
     balance = np.r_[seen * len(plain) / seen.sum(), np.ones(len(plain))]
-    w = _machine(vectors @ landmarks.T @ axes, signs, balance)
+    w = _machine(kernel @ axes, signs, balance)
     table = np.zeros(LETTERS ** 3, np.float32)
     table[used] = landmarks.T @ (axes @ w[:-1])
     return table, float(w[-1])
@@ -163,7 +171,7 @@ def _marked_words(labelled: DataFrame) -> tuple[dict[str, int], list[str]]:
     surprise = (F.col("toxic") * F.log(F.col("toxic") / (seen * share))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0.0))
     # Among so many words, chance alone brings a surprise of the logarithm of their number.
-    telling = (F.col("toxic") > 2 * share * seen) & (surprise > float(np.log(different + 1)) + 1)
+    telling = (F.col("toxic") > (1 + share) / 2 * seen) & (surprise > float(np.log(different + 1)) + 1)
     marked = counts.where((F.col("toxic") > 0) & telling).orderBy(F.desc("toxic"), "word").limit(MOST_WORDS)
     plain = counts.where((F.col("clean") > 0) & ~telling).orderBy(F.xxhash64("word")).limit(MOST_WORDS)
     return {r.word: r.toxic for r in marked.collect()}, [r.word for r in plain.collect()]
