@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document once for each copy that the mix takes, numbered by ``copy``."""
     docs = _numbered(docs)
     copies = mix(docs, weights=[3, 1, 2], doc_id="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    taken = docs.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    taken = docs.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     return taken.drop("_row", "_copies")
 
 
