@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.keys import row_key, with_row_key
-from cabwise.operators.partitioning import spread
 from cabwise.operators.merge import KEY, earliest_file_rows, key_months_by_file, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
-from cabwise.session import list_dir, new_work_dir, path_exists, touch
+from cabwise.session import list_dir, new_work_dir, touch
 from cabwise.sources.tables import read_trips
 
 def _months(first: str, last: str) -> list[str]:
@@ -62,7 +61,7 @@ def files_in_range(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -
 
 def trip_row_key(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Every trip with ``unique_row_id`` and ``filename`` in front of its layout columns."""
-    return with_row_key(spread(trips), spec)
+    return with_row_key(trips, spec)
 
 
 def trip_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def _month_load_job(spark: SparkSession, tables_dir: str, spec: ServiceSpec, mon
     name = spec.file_name(year, mon)
     # The table as the scheduler leaves it: every file sorting before this one, loaded in order.
     earlier = trips.where(F.col("source_file").startswith(f"{spec.name}_tripdata_") & (F.col("source_file") < F.lit(name)))
-    merge_insert_only(earliest_file_rows(with_row_key(spread(earlier), spec)), target, spec, rebalance=True)
+    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec)), target, spec, rebalance=True)
     return month_load(trips, spec, month, target)
 
 
@@ -116,7 +115,7 @@ def green_month_load_job(spark: SparkSession, tables_dir: str, month: str = "201
 
 def backfill_rows(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
     """What loading the months ``first``..``last`` one at a time keeps, as one plan."""
-    return earliest_file_rows(with_row_key(spread(files_in_range(trips, spec, first, last)), spec))
+    return earliest_file_rows(with_row_key(files_in_range(trips, spec, first, last), spec))
 
 
 def backfill(trips: DataFrame, spec: ServiceSpec, first: str, last: str, target: str) -> DataFrame:
@@ -163,17 +162,11 @@ def backfill_sequential(
     """
     spark = trips.sparkSession
     done = read_progress(spark, progress)
-    # Split the range's rows by source file once, so each step reads only its own
-    # file's partition instead of scanning the whole table again.  A restarted run
-    # reuses the split when it was completed.
-    by_file = f"{progress.rstrip('/')}-by-file"
-    if not path_exists(spark, f"{by_file}/_SUCCESS"):
-        if path_exists(spark, by_file):
-            by_file = new_work_dir(spark, "backfill-by-file")
-        files_in_range(trips, spec, first, last).hint("rebalance", "source_file").write.partitionBy(
-            "source_file"
-        ).parquet(by_file)
-    trips = spark.read.schema(spec.trips_schema).parquet(by_file)
+    # Split the rows still to load by source file once, so each step reads only its own
+    # file's partition instead of scanning the whole table again.
+    pending = files_in_range(trips, spec, first, last).where(~F.col("source_file").isin(sorted(done)))
+    by_file = new_work_dir(spark, "backfill-by-file")
+    pending.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(by_file)
     # Every file's key months in one pass, instead of one listing job per merge.
     months_of = key_months_by_file(trips, spec)
     merged = 0
@@ -209,7 +202,6 @@ def load_audit_job(spark: SparkSession, tables_dir: str, first: str = "2019-01",
 
 def _keyed_with_first(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
     """Every delivered row with its key, whether its file is in range, and its key's first file."""
-    trips = spread(trips)
     rows = trips.select("*", row_key(trips, spec).alias(KEY))
     ranged = files_in_range(rows, spec, first, last)
     firsts = ranged.groupBy(F.col(KEY).alias("_k")).agg(F.min("source_file").alias("_first"))
@@ -282,7 +274,6 @@ def _repeated_keys(keyed: DataFrame) -> DataFrame:
 
 def duplicate_key_report(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Keys held by several rows: how many rows, files and distinct versions."""
-    trips = spread(trips)
     keyed = trips.select("*", row_key(trips, spec).alias(KEY))
     dups = _repeated_keys(keyed)
     return dups.groupBy(KEY).agg(
@@ -298,7 +289,6 @@ def duplicate_key_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_collision_report(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Keys shared by rows whose seven key fields differ."""
-    trips = spread(trips)
     keyed = trips.select(*spec.key_fields, row_key(trips, spec).alias(KEY))
     tuples = _repeated_keys(keyed).distinct()
     return tuples.groupBy(KEY).agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
@@ -310,7 +300,6 @@ def key_collision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_keys_monthly(trips: DataFrame, spec: ServiceSpec = YELLOW, rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate (HyperLogLog++) of distinct row keys per file."""
-    trips = spread(trips)
     keyed = trips.select("source_file", row_key(trips, spec).alias(KEY))
     return keyed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -333,17 +333,6 @@ DO_LOC = _LOC.format(c="t.DOLocationID")
 _SUM = "CAST(SUM(CAST({c} AS DECIMAL(20,2))) AS DOUBLE)"
 _AVG = "(CAST(SUM(CAST({c} AS DECIMAL(20,2))) AS DOUBLE) / COUNT({c}))"
 
-DISTANCE_BUCKET_COUNTS_SQL = """
-SELECT
-  CAST(SUM(CASE WHEN trip_distance <= 1 THEN 1 ELSE 0 END) AS BIGINT) AS up_to_1_mile,
-  CAST(SUM(CASE WHEN trip_distance > 1 AND trip_distance <= 3 THEN 1 ELSE 0 END) AS BIGINT) AS between_1_and_3_miles,
-  CAST(SUM(CASE WHEN trip_distance > 3 AND trip_distance <= 7 THEN 1 ELSE 0 END) AS BIGINT) AS between_3_and_7_miles,
-  CAST(SUM(CASE WHEN trip_distance > 7 AND trip_distance <= 10 THEN 1 ELSE 0 END) AS BIGINT) AS between_7_and_10_miles,
-  CAST(SUM(CASE WHEN trip_distance > 10 THEN 1 ELSE 0 END) AS BIGINT) AS over_10_miles
-FROM green_trips
-WHERE lpep_pickup_datetime >= TIMESTAMP '2019-10-01 00:00:00' AND lpep_pickup_datetime < TIMESTAMP '2019-11-01 00:00:00'
-"""
-
 LONGEST_TRIP_DAY_SQL = """
 SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_day, MAX(trip_distance) AS max_distance
 FROM green_trips

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.operators.partitioning import spread
 from cabwise.schemas import SERVICES, ServiceSpec
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -72,7 +71,6 @@ def _record_column(spec: ServiceSpec) -> str:
 
 def lines_with_fields(lines: DataFrame) -> DataFrame:
     """Adds ``text`` (no CR), ``is_header``, ``is_blank``, ``service`` and one parsed struct per layout."""
-    lines = spread(lines)
     text = without_cr(F.col("line"))
     service = F.regexp_extract(F.col("file_name"), r"^([a-z]+)_", 1)
     base = lines.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabwise.plans import exports as e
 from cabwise.schemas import GREEN, YELLOW
 from cabwise.session import new_work_dir
-from cabwise.sinks import tables
+from cabwise.sinks import files, tables
 from cabwise.sources.tables import read_trips, read_zones
 from tests.oracle import as_multiset
 
@@ -130,3 +130,10 @@ def test_add_columns_keeps_old_rows(spark, green):
     added = tables.table_add_columns(spark, name, [T.StructField("note", T.StringType()), T.StructField("VendorID", T.StringType())])
     assert added == ["note"]
     assert spark.table(name).where(F.col("note").isNotNull()).count() == 0
+
+
+def test_csv_keeps_spaces_at_the_edges(spark):
+    data = spark.createDataFrame([(" 2 ", "x"), ("", None)], "a string, b string")
+    path = new_work_dir(spark, "test-csv-spaces")
+    files.write_csv(data, path)
+    assert sorted(map(tuple, files.read_csv(spark, path, data.schema).collect())) == [("", None), (" 2 ", "x")]

@@ -209,3 +209,12 @@ def test_key_hidden_in_odd_vendor_text_is_still_found(spark):
     target2 = new_work_dir(spark, "test-wild2")
     assert merge_insert_only(second, target2, YELLOW).count() == 1
     assert merge_insert_only(first, target2, YELLOW).count() == 0
+
+
+def test_longer_range_after_a_finished_one_loads_every_month(spark, sf001):
+    trips, work = read_trips(spark, sf001, YELLOW), new_work_dir(spark, "test-longer-range")
+    loads.backfill_sequential(trips, YELLOW, "2019-01", "2019-02", f"{work}/t", f"{work}/p")
+    longer = loads.backfill_sequential(trips, YELLOW, "2019-01", "2019-04", f"{work}/t", f"{work}/p")
+    whole = loads.backfill_sequential(trips, YELLOW, "2019-01", "2019-04", f"{work}/t2", f"{work}/p2")
+    assert longer.count() == whole.count() > 0
+    assert longer.select("filename").distinct().count() == 4

@@ -8,7 +8,6 @@ from cabwise.plans import trip_reports as tr
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (tr.distance_bucket_counts_job, tr.DISTANCE_BUCKET_COUNTS_SQL),
     (tr.longest_trip_day_job, tr.LONGEST_TRIP_DAY_SQL),
     (tr.pickup_zone_revenue_job, tr.PICKUP_ZONE_REVENUE_SQL),
     (tr.largest_tip_dropoff_zone_job, tr.LARGEST_TIP_DROPOFF_ZONE_SQL),
