@@ -1,9 +1,8 @@
-"""Exact sums and means of dollar amounts.
+"""Exact sums and means of amounts and distances.
 
-Amounts are doubles holding at most two decimals.  Summing doubles depends on
-the order rows arrive in, so a report run twice (or on another engine) could
-differ in the last bits.  Summing as ``DECIMAL`` is exact and order-free; the
-result is converted back to double once.
+Summing doubles depends on the order rows arrive in, so a report run twice (or on
+another engine) could differ in the last bits.  Summing as ``DECIMAL`` is exact and
+order-free for values of up to eight decimals; the result is converted back to double once.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sum(c: Column, scale: int = 2) -> Column:
+def exact_sum(c: Column, scale: int = 8) -> Column:
     """Sum of a column of decimal amounts; NULL when no value is non-null."""
-    return F.sum(c.cast(f"decimal(20,{scale})")).cast("double")
+    return F.sum(c.cast(f"decimal(28,{scale})")).cast("double")
 
 
-def exact_avg(c: Column, scale: int = 2) -> Column:
+def exact_avg(c: Column, scale: int = 8) -> Column:
     """Mean of non-null amounts from the exact sum and count; NULL if none."""
-    total = F.sum(c.cast(f"decimal(20,{scale})")).cast("double")
+    total = F.sum(c.cast(f"decimal(28,{scale})")).cast("double")
     return total / F.count(c)
 
 

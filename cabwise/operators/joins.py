@@ -1,9 +1,7 @@
-"""Joins of trips to the zone lookup, and the size check behind broadcasting.
+"""Joins of trips to the zone lookup.
 
-The zone lookup is a dimension of a few hundred rows, so joins ship it to every
-task instead of shuffling the trips.  The broadcast is only taken after a
-count proves the table small; a larger table falls back to a shuffled join
-planned by the optimizer.
+The lookup holds a few hundred rows, so Spark ships it to every task by its own
+size limit instead of shuffling the trips; a larger lookup gets a shuffled join.
 """
 
 from __future__ import annotations
@@ -13,16 +11,6 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.locations import location_id
 
-# Largest dimension (rows) shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_zone(
     trips: DataFrame,
     zones: DataFrame,
@@ -37,9 +25,7 @@ def with_zone(
     integer; with ``how="inner"`` unmatched trips drop out.
     """
     tag = f"_zone_id_{location_column}"
-    dim = checked_broadcast(
-        zones.select(F.col("LocationID").alias(tag), *[F.col(src).alias(dst) for src, dst in columns.items()])
-    )
+    dim = zones.select(F.col("LocationID").alias(tag), *[F.col(src).alias(dst) for src, dst in columns.items()])
     joined = trips.join(dim, location_id(F.col(location_column)) == dim[tag], how)
     return joined.drop(tag)
 
@@ -47,5 +33,5 @@ def with_zone(
 def without_zone(trips: DataFrame, zones: DataFrame, location_column: str) -> DataFrame:
     """Trips whose location matches no zone (NULL and non-integer text included)."""
     tag = f"_zone_id_{location_column}"
-    dim = checked_broadcast(zones.select(F.col("LocationID").alias(tag)))
+    dim = zones.select(F.col("LocationID").alias(tag))
     return trips.join(dim, location_id(F.col(location_column)) == dim[tag], "left_anti")

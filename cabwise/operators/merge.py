@@ -4,8 +4,9 @@ A loaded table is a Parquet folder partitioned by ``key_month`` and
 ``load_id`` (one value per merge).  A merge never updates or deletes: it
 appends the batch rows whose key is not yet in the table, every copy of such
 a key in the batch included.  Because the table already holds every key it has
-seen, re-running a merge appends nothing, so a load interrupted after its
-write is safe to repeat.
+seen, re-running a merge appends nothing.  A merge counts only once its mark
+stands under ``_committed``: rows of a merge that stopped while writing are
+never read, so repeating it loads every copy exactly once.
 
 ``key_month`` bounds which stored rows a new row's key can equal.  The key is
 the MD5 of seven texts concatenated without separators; equal keys mean equal
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.schemas import ServiceSpec
-from cabwise.session import path_exists
+from cabwise.session import list_dir, touch
 
 KEY = "unique_row_id"
 FILE = "filename"
@@ -67,19 +68,23 @@ def key_month(spec: ServiceSpec) -> Column:
     )
 
 
+def committed_loads(spark: SparkSession, target: str) -> list[str]:
+    """The merges that have finished; none if the table does not exist yet."""
+    return list_dir(spark, f"{target}/_committed")
+
+
 def read_target(spark: SparkSession, target: str, spec: ServiceSpec, load_id: str | None = None) -> DataFrame:
     """The loaded table at ``target`` in the keyed shape; empty if it does not exist yet."""
-    if not path_exists(spark, target):
+    loads = committed_loads(spark, target) if load_id is None else [load_id]
+    if not loads:
         return spark.createDataFrame([], spec.keyed_schema)
     df = spark.read.schema(_stored_schema(spec)).parquet(target)
-    if load_id is not None:
-        df = df.where(F.col(LOAD) == F.lit(load_id))
-    return df.select(*spec.keyed_columns)
+    return df.where(F.col(LOAD).isin(*loads)).select(*spec.keyed_columns)
 
 
-def _stored_keys(spark: SparkSession, target: str, spec: ServiceSpec, parts: list[str] | None) -> DataFrame:
+def _stored_keys(spark: SparkSession, target: str, spec: ServiceSpec, loads: list[str], parts: list[str] | None) -> DataFrame:
     """The key column of the given ``key_month`` partitions (all when ``parts`` is None)."""
-    df = spark.read.schema(_stored_schema(spec)).parquet(target)
+    df = spark.read.schema(_stored_schema(spec)).parquet(target).where(F.col(LOAD).isin(*loads))
     if parts is not None:
         df = df.where(F.col(KEY_MONTH).isin(*parts))
     return df.select(KEY)
@@ -88,24 +93,20 @@ def _stored_keys(spark: SparkSession, target: str, spec: ServiceSpec, parts: lis
 def earliest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
     """Rows whose file is the smallest file name holding their key, every copy kept.
 
-    This is what loading the files one at a time in name order keeps.  The
-    per-key minimum is a partial aggregation, so a key repeated across many
-    rows (all key fields NULL, say) is combined before the shuffle.  The rows
-    then join it on the key alone, which reuses the aggregate's partitioning,
-    and adaptive execution splits a key that holds a large share of the rows.
+    This is what loading the files one at a time in name order keeps.  Only keys
+    found in two or more files can lose rows, so the rows are compared with those
+    keys alone: a small share of the table, combined in each task before the shuffle.
     """
-    firsts = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"))
-    # _first is the key's smallest file name, so "<=" holds exactly for the rows of that
-    # file; unlike "=", it does not become a second join key, so both sides stay
-    # partitioned by the row key alone.
-    cond = (F.col(key) == F.col("_k")) & (F.col(file_col) <= F.col("_first"))
-    return keyed.join(firsts, cond, "left_semi")
+    files = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"))
+    repeated = files.where("_first < _last").select("_k", "_first")
+    return keyed.join(repeated, (F.col(key) == F.col("_k")) & (F.col(file_col) > F.col("_first")), "left_anti")
 
 
-def with_first_file(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
-    """Adds ``_first``: the smallest file name among the rows sharing each row's key."""
-    firsts = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"))
-    return keyed.join(firsts, F.col(key) == F.col("_k"), "inner").drop("_k")
+def latest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
+    """Distinct rows whose file is the greatest file name holding their key: corrections replace what they correct."""
+    files = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"))
+    repeated = files.where("_first < _last").select("_k", "_last")
+    return keyed.join(repeated, (F.col(key) == F.col("_k")) & (F.col(file_col) < F.col("_last")), "left_anti").distinct()
 
 
 def key_months_by_file(trips: DataFrame, spec: ServiceSpec) -> dict[str, set[str]]:
@@ -138,7 +139,8 @@ def merge_insert_only(
     spark = batch.sparkSession
     load_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     batch = batch.select(*spec.keyed_columns).withColumn(KEY_MONTH, key_month(spec))
-    if path_exists(spark, target):
+    loads = committed_loads(spark, target)
+    if loads:
         # Which partitions the batch touches: a handful of month names (only the
         # columns behind key_month are read for this, not the keys).
         present = set(months) if months is not None else {r[0] for r in batch.select(KEY_MONTH).distinct().collect()}
@@ -148,11 +150,12 @@ def merge_insert_only(
             # Strict and loose keys never coincide, so reading both kinds of
             # partitions for the whole batch removes nothing it should keep.
             parts = sorted(present | {WILD})
-        new_rows = batch.join(_stored_keys(spark, target, spec, parts), key, "left_anti")
+        new_rows = batch.join(_stored_keys(spark, target, spec, loads, parts), key, "left_anti")
     else:
         new_rows = batch
     out = new_rows.withColumn(LOAD, F.lit(load_id)).select(*_stored_schema(spec).fieldNames())
     if rebalance:
         out = out.hint("rebalance", KEY_MONTH)
     out.write.mode("append").partitionBy(KEY_MONTH, LOAD).parquet(target)
+    touch(spark, f"{target}/_committed/{load_id}")
     return read_target(spark, target, spec, load_id) if read_back else None

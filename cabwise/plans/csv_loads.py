@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.keys import with_row_key
-from cabwise.operators.joins import checked_broadcast
-from cabwise.operators.merge import earliest_file_rows, merge_insert_only
+from cabwise.operators.merge import committed_loads, earliest_file_rows, merge_insert_only
 from cabwise.operators.ranking import with_row_index
 from cabwise.schemas import SERVICES, ServiceSpec, service
 from cabwise.session import new_work_dir, write_version
@@ -84,7 +83,7 @@ def typed_file(lines: DataFrame, file_name: str) -> DataFrame:
     spec = ct.service_for(file_name)
     classified = ct.classify_lines(lines.where(F.col("file_name") == F.lit(file_name)))
     failed = classified.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    rows = ct.bind(classified, spec).join(checked_broadcast(failed), "file_name", "left_anti")
+    rows = ct.bind(classified, spec).join(failed, "file_name", "left_anti")
     return rows.select("line_no", *spec.column_names)
 
 
@@ -135,7 +134,7 @@ def infer_types(values: DataFrame, names: list[str]) -> dict[str, str]:
         v = F.col(f"_v{i}")
         aggs.append(F.count(v).alias(f"{i}_n"))
         for kind in INFER_ORDER:
-            aggs.append(F.count(F.when(~ct.fits(v, kind), 1)).alias(f"{i}_{kind}"))
+            aggs.append(F.count(F.when(~ct.fits(v, kind) | (v == ""), 1)).alias(f"{i}_{kind}"))
     row = values.agg(*aggs).first()
     out = {}
     for i, name in enumerate(names):
@@ -162,8 +161,10 @@ def csv_inferred_ingest(lines: DataFrame, file_name: str, target: str) -> DataFr
     names = next(csv.reader([header.text]))
     slots = [f"_v{i}" for i in range(len(names))]
     data = one.where(~F.col("is_header") & ~F.col("is_blank")).select(
-        "line_no", ct.split_record(F.col("text"), slots).alias("_r")
-    ).select("line_no", *[F.col(f"_r.{s}").alias(s) for s in slots])
+        "line_no", ct.split_record(F.col("text"), [*slots, "_beyond"]).alias("_r")
+    ).select("line_no", "_r._beyond", *[F.col(f"_r.{s}").alias(s) for s in slots])
+    if not data.where(F.col("_beyond").isNotNull()).isEmpty():
+        raise ValueError(f"{file_name} has lines with more fields than its header")
     kinds = infer_types(data, names)
     typed = data.select(
         "line_no", *[ct.typed(F.col(f"_v{i}"), kinds[name]).alias(name) for i, name in enumerate(names)]
@@ -181,50 +182,29 @@ def csv_inferred_ingest_job(spark: SparkSession, tables_dir: str, file_name: str
 # ---------------------------------------------------------------- merge load
 
 
-def _status_of_files(classified: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_validation`` computed from already classified lines."""
-    headers = (
-        ct.lines_with_fields(lines.where(F.col("line_no") == 1))
-        .select(
-            "file_name",
-            (
-                F.col("text")
-                == F.when(F.col("service") == "yellow", F.lit(SERVICES["yellow"].header)).when(
-                    F.col("service") == "green", F.lit(SERVICES["green"].header)
-                )
-            ).alias("header_ok"),
-        )
-        .groupBy("file_name")
-        .agg(F.bool_and(F.coalesce("header_ok", F.lit(False))).alias("header_ok"))
-    )
-    bad = classified.groupBy("file_name").agg(F.count("reason").alias("bad_lines"))
-    files = lines.select("file_name").distinct()
-    out = files.join(headers, "file_name", "left").join(bad, "file_name", "left")
-    failed = (F.coalesce("bad_lines", F.lit(0)) > 0) | (F.col("header_ok") == F.lit(False))
-    return out.select("file_name", F.when(failed, "failed").otherwise("ok").alias("status"))
+def _keyed_rows(classified: DataFrame, spec: ServiceSpec) -> DataFrame:
+    return with_row_key(ct.bind(classified, spec).withColumnRenamed("file_name", "source_file"), spec)
 
 
 def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target: str) -> DataFrame:
     """The monthly flow on raw CSV: validate the file, key its rows, merge insert-only.
 
-    ``target`` is created from the service's earlier passing files when missing.
-    Returns the rows this load appended (none when the file fails validation).
+    A file with a bad data line fails: the result is empty and ``target`` stays as it is.
+    A missing ``target`` is first filled from the service's earlier files that pass.
+    Returns the rows this load appended.
     """
     spark = lines.sparkSession
     year, mon = (int(x) for x in month.split("-"))
     name = spec.file_name(year, mon)
-    service_lines = lines.where(F.col("file_name").startswith(spec.name + "_") & (F.col("file_name") <= F.lit(name)))
-    classified = ct.classify_lines(service_lines)
-    status = _status_of_files(classified, service_lines)
-    ok_files = status.where(F.col("status") == "ok").select("file_name")
-    rows = ct.bind(classified, spec).join(checked_broadcast(ok_files), "file_name", "left_semi")
-    keyed = with_row_key(rows.withColumnRenamed("file_name", "source_file"), spec)
-    earlier = keyed.where(F.col("filename") < F.lit(name[:-3]))
-    merge_insert_only(earliest_file_rows(earlier), target, spec, rebalance=True)
-    this = status.where(F.col("file_name") == F.lit(name)).first()
-    if this is None or this.status != "ok":
+    own = ct.classify_lines(lines.where(F.col("file_name") == F.lit(name)))
+    if own.isEmpty() or not own.where(F.col("reason").isNotNull()).isEmpty():
         return spark.createDataFrame([], spec.keyed_schema)
-    return merge_insert_only(keyed.where(F.col("filename") == F.lit(name[:-3])), target, spec)
+    if not committed_loads(spark, target):
+        earlier = ct.classify_lines(lines.where(F.col("file_name").startswith(spec.name + "_") & (F.col("file_name") < F.lit(name))))
+        failed = earlier.where(F.col("reason").isNotNull()).select("file_name").distinct()
+        passed = earlier.join(failed, "file_name", "left_anti")
+        merge_insert_only(earliest_file_rows(_keyed_rows(passed, spec)), target, spec, rebalance=True)
+    return merge_insert_only(_keyed_rows(own, spec), target, spec)
 
 
 def csv_month_merge_load_job(spark: SparkSession, tables_dir: str, service_name: str = "yellow", month: str = "2021-03") -> DataFrame:

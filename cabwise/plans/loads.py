@@ -14,13 +14,13 @@ copy of a key (a re-delivery, or a correction of a tip) is ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.keys import row_key, with_row_key
-from cabwise.operators.merge import KEY, earliest_file_rows, key_months_by_file, merge_insert_only, read_target
+from cabwise.operators.merge import KEY, earliest_file_rows, key_months_by_file, latest_file_rows, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
-from cabwise.session import list_dir, new_work_dir, touch
+from cabwise.session import latest_version, list_dir, new_work_dir, touch, write_version
 from cabwise.sources.tables import read_trips
 
 def _months(first: str, last: str) -> list[str]:
@@ -39,15 +39,15 @@ def _next_month(month: str) -> str:
     return f"{y + 1:04d}-01" if m == 12 else f"{y:04d}-{m + 1:02d}"
 
 
-def files_in_range(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
-    """Rows of the service's files whose month lies in ``[first, last]``.
+def in_range(spec: ServiceSpec, first: str, last: str) -> Column:
+    """True for rows of the service's files whose month lies in ``[first, last]``.
 
     File names sort by month, so the range is also a string range on
     ``source_file`` that the Parquet scan can use to skip row groups.
     """
     prefix = f"{spec.name}_tripdata_"
     month = F.regexp_extract(F.col("source_file"), r"_tripdata_([0-9]{4}-[0-9]{2})\.", 1)
-    return trips.where(
+    return (
         (F.col("source_file") >= F.lit(prefix + first))
         & (F.col("source_file") < F.lit(prefix + _next_month(last)))
         & F.col("source_file").startswith(prefix)
@@ -56,6 +56,10 @@ def files_in_range(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -
     )
 
 
+def files_in_range(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
+    return trips.where(in_range(spec, first, last))
+
+
 # ---------------------------------------------------------------- row key
 
 
@@ -134,6 +138,24 @@ def green_backfill_job(spark: SparkSession, tables_dir: str, first: str = "2019-
     return backfill(read_trips(spark, tables_dir, GREEN), GREEN, first, last, target)
 
 
+def backfill_corrected(trips: DataFrame, spec: ServiceSpec, target: str) -> DataFrame:
+    """Load all files so that the latest delivery of a trip replaces earlier ones; returns the whole table.
+
+    The table's rows and the delivered ones are put together, and each key keeps the distinct
+    rows of its last file.  The result is a new version under ``target``; a rerun gives the same rows.
+    """
+    spark = trips.sparkSession
+    rows = with_row_key(trips, spec).select(*spec.keyed_columns)
+    stored = latest_version(spark, target)
+    if stored:
+        rows = rows.union(spark.read.schema(spec.keyed_schema).parquet(stored))
+    return spark.read.schema(spec.keyed_schema).parquet(write_version(latest_file_rows(rows), target))
+
+
+def trip_backfill_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill_corrected(read_trips(spark, tables_dir, YELLOW), YELLOW, new_work_dir(spark, "yellow-corrected"))
+
+
 def read_progress(spark: SparkSession, progress: str) -> set[str]:
     """File names whose merge is recorded as committed (one marker file each)."""
     return set(list_dir(spark, progress))
@@ -167,17 +189,18 @@ def backfill_sequential(
     pending = files_in_range(trips, spec, first, last).where(~F.col("source_file").isin(sorted(done)))
     by_file = new_work_dir(spark, "backfill-by-file")
     pending.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(by_file)
+    pending = spark.read.schema(trips.schema).parquet(by_file)
     # Every file's key months in one pass, instead of one listing job per merge.
-    months_of = key_months_by_file(trips, spec)
+    months_of = key_months_by_file(pending, spec)
     merged = 0
     for month in _months(first, last):
         year, mon = (int(x) for x in month.split("-"))
         name = spec.file_name(year, mon)
-        if name in done:
+        if name not in months_of:  # recorded already, or not delivered yet and left for a later run
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        month_load(trips, spec, month, target, months=months_of.get(name, set()), read_back=False)
+        month_load(pending, spec, month, target, months=months_of[name], read_back=False)
         _record_progress(spark, progress, name)
         merged += 1
     return read_target(spark, target, spec)
@@ -201,11 +224,14 @@ def load_audit_job(spark: SparkSession, tables_dir: str, first: str = "2019-01",
 
 
 def _keyed_with_first(trips: DataFrame, spec: ServiceSpec, first: str, last: str) -> DataFrame:
-    """Every delivered row with its key, whether its file is in range, and its key's first file."""
-    rows = trips.select("*", row_key(trips, spec).alias(KEY))
-    ranged = files_in_range(rows, spec, first, last)
-    firsts = ranged.groupBy(F.col(KEY).alias("_k")).agg(F.min("source_file").alias("_first"))
-    return rows.join(firsts, F.col(KEY) == F.col("_k"), "left").drop("_k")
+    """Every delivered row with its key; ``_first``, the first in-range file of a key that several files hold; ``_kept``."""
+    rows = trips.select("*", row_key(trips, spec).alias(KEY), in_range(spec, first, last).alias("_in_range"))
+    file = F.col("source_file")
+    files = rows.groupBy(F.col(KEY).alias("_k")).agg(
+        F.min(file).alias("_least"), F.max(file).alias("_most"), F.min(F.when(F.col("_in_range"), file)).alias("_first"))
+    repeated = files.where("_least < _most").select("_k", "_first")
+    joined = rows.join(repeated, F.col(KEY) == F.col("_k"), "left").drop("_k")
+    return joined.withColumn("_kept", F.col("_in_range") & (F.col("_first").isNull() | (file == F.col("_first"))))
 
 
 def load_reconciliation(trips: DataFrame, spec: ServiceSpec = YELLOW, first: str = "2019-01", last: str = "2020-12") -> DataFrame:
@@ -214,15 +240,22 @@ def load_reconciliation(trips: DataFrame, spec: ServiceSpec = YELLOW, first: str
     A row is kept when its file is the first in-range file holding its key, so
     files outside the range keep nothing.
     """
-    rows = _keyed_with_first(trips, spec, first, last)
-    kept = F.col("source_file") == F.col("_first")  # NULL (not kept) outside the range
     return (
-        rows.groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("delivered"), F.count(F.when(kept, 1)).alias("kept"))
+        _keyed_with_first(trips, spec, first, last).groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("delivered"), F.count_if("_kept").alias("kept"))
         .withColumn("dropped", F.col("delivered") - F.col("kept"))
     )
 
 
+def service_month_backfill_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both services' backfills in one table: rows delivered, kept and dropped per service and month."""
+    month = F.regexp_extract("source_file", r"_tripdata_([0-9]{4}-[0-9]{2})\.", 1).alias("month")
+    yellow, green = [
+        load_reconciliation(read_trips(spark, tables_dir, spec), spec).groupBy(F.lit(spec.name).alias("service"), month)
+        .agg(*[F.sum(c).alias(c) for c in ("delivered", "kept", "dropped")]) for spec in (YELLOW, GREEN)]
+    return yellow.union(green)
+
+
 def load_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_reconciliation(read_trips(spark, tables_dir, YELLOW))
 
@@ -287,6 +320,10 @@ def duplicate_key_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_key_report(read_trips(spark, tables_dir, YELLOW))
 
 
+def green_duplicate_key_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_key_report(read_trips(spark, tables_dir, GREEN), GREEN)
+
+
 def key_collision_report(trips: DataFrame, spec: ServiceSpec = YELLOW) -> DataFrame:
     """Keys shared by rows whose seven key fields differ."""
     keyed = trips.select(*spec.key_fields, row_key(trips, spec).alias(KEY))

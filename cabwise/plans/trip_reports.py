@@ -191,6 +191,21 @@ def zone_pair_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_pair_summary(read_yellow(spark, tables_dir), read_zones(spark, tables_dir))
 
 
+def zone_hour_heatmap(trips: DataFrame, zones: DataFrame, spec: ServiceSpec) -> DataFrame:
+    """Trips and revenue per pickup zone name and hour of the week (0 is Monday from 00:00)."""
+    rows = trips.where(F.col(spec.pickup).isNotNull()).select(
+        (F.weekday(spec.pickup) * 24 + F.hour(spec.pickup)).alias("hour_of_week"), "PULocationID", "total_amount")
+    named = with_zone(rows, zones, "PULocationID", {"Zone": "Zone"})
+    return named.groupBy(F.lit(spec.name).alias("service"), "Zone", "hour_of_week").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("total_revenue"))
+
+
+def zone_hour_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = read_zones(spark, tables_dir)
+    return zone_hour_heatmap(read_yellow(spark, tables_dir), zones, YELLOW).union(
+        zone_hour_heatmap(read_green(spark, tables_dir), zones, GREEN))
+
+
 def top_pickup_zones_monthly(trips: DataFrame, zones: DataFrame, k: int = 3, spec: ServiceSpec = YELLOW) -> DataFrame:
     """The ``k`` pickup zones with the most revenue in each pickup month."""
     rows = trips.where(F.col(spec.pickup).isNotNull()).select(spec.pickup, "PULocationID", "total_amount")

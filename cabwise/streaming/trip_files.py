@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.functions.keys import with_row_key
 from cabwise.functions.money import exact_sum, micros
-from cabwise.operators.joins import checked_broadcast, with_zone
+from cabwise.operators.joins import with_zone
 from cabwise.operators.merge import key_months_by_file, merge_insert_only, read_target
 from cabwise.plans.product_reports import brand_average_from_sums
 from cabwise.schemas import ServiceSpec
@@ -109,7 +109,7 @@ def merge_arriving_files(
         files = batch.groupBy("source_file").agg(F.min("_mtime").alias("_mtime"))
         if arrivals is not None:
             files = files.join(
-                checked_broadcast(arrivals.select(F.col("file_name").alias("source_file"), "landed_at")), "source_file", "left"
+                arrivals.select(F.col("file_name").alias("source_file"), "landed_at"), "source_file", "left"
             )
             order = [F.col("landed_at").asc_nulls_last(), F.col("_mtime"), F.col("source_file")]
         else:

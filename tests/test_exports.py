@@ -117,7 +117,8 @@ def test_jdbc_export_and_parallel_read_round_trip(spark, green):
     from cabwise.sinks import jdbc
 
     parallel = jdbc.read_query(spark, url, 'SELECT * FROM "G"', split_column="lpep_pickup_datetime", parts=5)
-    assert parallel.rdd.getNumPartitions() == 5
+    sizes = [r[1] for r in parallel.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 5 and max(sizes) < 2 * green.count() / 5 + green.where("lpep_pickup_datetime IS NULL").count()
     assert _bag(e.conform(parallel, green.schema)) == _bag(green)
 
 
@@ -137,3 +138,22 @@ def test_csv_keeps_spaces_at_the_edges(spark):
     path = new_work_dir(spark, "test-csv-spaces")
     files.write_csv(data, path)
     assert sorted(map(tuple, files.read_csv(spark, path, data.schema).collect())) == [("", None), (" 2 ", "x")]
+
+
+def test_any_query_runs_in_the_database(spark, sf001, green):
+    query = 'SELECT "payment_type" AS "kind", COUNT(*) AS "n" FROM "GREEN_TRIPS" GROUP BY "payment_type"'
+    got = {r.kind: r.n for r in e.jdbc_query_read_job(spark, sf001, query=query).collect()}
+    assert got == {r.payment_type: r["count"] for r in green.groupBy("payment_type").count().collect()}
+
+
+def test_batches_stay_within_their_size_and_ranges_even(spark):
+    from cabwise.sinks import jdbc
+
+    sizes = jdbc.in_batches(spark.range(0, 1000, 1, 7), 100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in sizes) == 1000 and max(r[1] for r in sizes) <= 100
+    values = [-10**9, *range(1000), 10**9]  # two far outliers
+    bounds = jdbc.even_bounds(lambda at: [sum(v < a for v in values) for a in at], values[0], values[-1], len(values), 8)
+    edges = [-10**10, *bounds, 10**10]
+    held = [sum(a <= v < b for v in values) for a, b in zip(edges, edges[1:])]
+    assert len(held) >= 8 and max(held) < 2 * len(values) / 8
+    assert jdbc.even_bounds(lambda at: [sum(v < a for v in [0] * 99 + [5]) for a in at], 0, 5, 100, 4) == [1]

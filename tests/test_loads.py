@@ -160,8 +160,11 @@ def test_merge_reads_only_the_batch_months(spark, sf001):
     loads.backfill(trips, YELLOW, "2019-01", "2019-06", target)
     months = [r[0] for r in spark.read.parquet(target).select("key_month").distinct().collect()]
     assert len(months) > 3
-    keys = m._stored_keys(spark, target, YELLOW, ["2019-03", m.WILD])
+    keys = m._stored_keys(spark, target, YELLOW, m.committed_loads(spark, target), ["2019-03", m.WILD])
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # show the filters in full
     plan = keys._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", length)
     assert "PartitionFilters" in plan and "key_month" in plan
     assert "2019-03" in plan.split("PartitionFilters")[1].split("]")[0]
 
@@ -218,3 +221,46 @@ def test_longer_range_after_a_finished_one_loads_every_month(spark, sf001):
     whole = loads.backfill_sequential(trips, YELLOW, "2019-01", "2019-04", f"{work}/t2", f"{work}/p2")
     assert longer.count() == whole.count() > 0
     assert longer.select("filename").distinct().count() == 4
+
+
+def test_rows_of_a_stopped_merge_are_loaded_again(spark):
+    schema = GREEN.keyed_schema
+    rows = [(key, "f1.csv") + (None,) * len(GREEN.column_names) for key in ("k1", "k1", "k2")]
+    target = new_work_dir(spark, "test-stopped-merge")
+    # What a merge leaves behind that was stopped while committing: one row of three, and no mark.
+    part = spark.createDataFrame(rows[:1], schema).withColumns({"key_month": F.lit("~loose"), "load_id": F.lit("stopped")})
+    part.write.partitionBy("key_month", "load_id").parquet(target)
+    assert read_target(spark, target, GREEN).count() == 0
+    assert merge_insert_only(spark.createDataFrame(rows, schema), target, GREEN).count() == 3
+    assert sorted(r[0] for r in read_target(spark, target, GREEN).collect()) == ["k1", "k1", "k2"]
+
+
+def _made_up_trips(spark, rows):
+    """Yellow trips from (source_file, vendor, tip); all else is null."""
+    blank = dict.fromkeys(YELLOW.column_names)
+    return spark.createDataFrame([(f,) + tuple((blank | {"VendorID": v, "tip_amount": t}).values()) for f, v, t in rows], YELLOW.trips_schema)
+
+
+def test_a_month_that_is_not_delivered_yet_loads_later(spark):
+    jan, feb = YELLOW.file_name(2019, 1), YELLOW.file_name(2019, 2)
+    work = new_work_dir(spark, "test-late-month")
+    loads.backfill_sequential(_made_up_trips(spark, [(jan, "1", 1.0)]), YELLOW, "2019-01", "2019-02", f"{work}/t", f"{work}/p")
+    both = _made_up_trips(spark, [(jan, "1", 1.0), (feb, "1", 2.0), (feb, "2", 3.0)])
+    table = loads.backfill_sequential(both, YELLOW, "2019-01", "2019-02", f"{work}/t", f"{work}/p")
+    assert sorted((r.VendorID, r.tip_amount) for r in table.collect()) == [("1", 1.0), ("2", 3.0)]
+
+
+def test_kept_dropped_and_corrected_rows(spark):
+    jan, feb, far = YELLOW.file_name(2019, 1), YELLOW.file_name(2019, 2), YELLOW.file_name(2021, 1)
+    trips = _made_up_trips(spark, [
+        (jan, "1", 1.0), (jan, "1", 1.0), (jan, "2", 5.0),
+        (feb, "1", 1.0), (feb, "1", 2.0), (feb, "3", 3.0), (far, "3", 3.0), (far, "4", 4.0)])
+    audit = {r.source_file: (r.delivered, r.kept, r.dropped) for r in loads.load_reconciliation(trips).collect()}
+    assert audit == {jan: (3, 3, 0), feb: (3, 1, 2), far: (2, 0, 2)}
+    ignored = {r.source_file: (r.dropped_copies, r.dropped_changed) for r in loads.ignored_correction_report(trips).collect()}
+    assert ignored == {feb: (1, 1), far: (1, 0)}
+    target = new_work_dir(spark, "test-corrected")
+    for _ in range(2):
+        table = loads.backfill_corrected(trips, YELLOW, target)
+        assert sorted((r.filename, r.VendorID, r.tip_amount) for r in table.collect()) == sorted(
+            (f[:-3], v, t) for f, v, t in [(jan, "2", 5.0), (feb, "1", 1.0), (feb, "1", 2.0), (far, "3", 3.0), (far, "4", 4.0)])

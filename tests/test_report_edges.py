@@ -90,3 +90,19 @@ def test_zone_join_is_broadcast_after_a_size_check(spark, sf001):
     plan = tr.daily_zone_revenue_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hours_of_the_week_start_on_monday(spark):
+    import datetime as dt
+
+    from cabwise.plans.trip_reports import zone_hour_heatmap
+    from cabwise.schemas import GREEN, ZONES_SCHEMA
+
+    blank = dict.fromkeys(GREEN.column_names)
+    trips = spark.createDataFrame([
+        ("f",) + tuple((blank | {"lpep_pickup_datetime": at, "PULocationID": zone, "total_amount": total}).values())
+        for at, zone, total in [(dt.datetime(2019, 10, 7, 0, 59, 59), "1", 2.125), (dt.datetime(2019, 10, 14), "2", None),
+                                (dt.datetime(2019, 10, 13, 23), "1", None), (dt.datetime(2019, 10, 13, 23), "9", 1.0), (None, "1", 1.0)]], GREEN.trips_schema)
+    zones = spark.createDataFrame([{"LocationID": 1, "Zone": "A"}, {"LocationID": 2, "Zone": "A"}], ZONES_SCHEMA)
+    got = {tuple(r) for r in zone_hour_heatmap(trips, zones, GREEN).collect()}
+    assert got == {("green", "A", 0, 2, 2.125), ("green", "A", 167, 1, None)}
