@@ -140,9 +140,9 @@ def test_csv_keeps_spaces_at_the_edges(spark):
     assert sorted(map(tuple, files.read_csv(spark, path, data.schema).collect())) == [("", None), (" 2 ", "x")]
 
 
-def test_any_query_runs_in_the_database(spark, sf001, green):
+def test_any_query_runs_in_the_database(spark, odd_dir, green):
     query = 'SELECT "payment_type" AS "kind", COUNT(*) AS "n" FROM "GREEN_TRIPS" GROUP BY "payment_type"'
-    got = {r.kind: r.n for r in e.jdbc_query_read_job(spark, sf001, query=query).collect()}
+    got = {r.kind: r.n for r in e.jdbc_query_read_job(spark, odd_dir, query=query).collect()}
     assert got == {r.payment_type: r["count"] for r in green.groupBy("payment_type").count().collect()}
 
 
