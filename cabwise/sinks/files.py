@@ -42,23 +42,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, inferring each column's type from its values."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", True)
-        .option("preferDate", False)
-        .option("timestampNTZFormat", CSV_TIMESTAMP)
-        .csv(path)
-    )
-
-
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON Lines, keeping keys whose value is NULL."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
-
-
 def write_lake(df: DataFrame, path: str, partition_column: str, mode: str = "errorifexists") -> None:
     """Parquet files under one folder per value of ``partition_column`` (NULL has its own folder).
 
