@@ -1,13 +1,13 @@
 """From raw documents to a training mix: filter, remove copies, decontaminate, weigh the sources.
 
 Each stage works on all documents that the one before it kept and returns them with their columns.
-Rows are told apart by their place in the stored table, so null and repeated ids do no harm.  Empty
-tables pass through; a null text counts as an empty one, which only exact copies of it can remove.
+Rows are told apart by their place in the stored Parquet files, so null and repeated ids do no harm.
+Empty tables pass through; a null text counts as an empty one, which only exact copies of it can remove.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwise.llm.benchmark_leaks import find_passages
@@ -20,8 +20,20 @@ from cabwise.session import materialize, new_work_dir
 from cabwise.sources.tables import read_table
 
 
+FILE_ROWS = 1 << 40  # numbers set aside for the rows of one file
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """Stored documents with ``_row``, made of their file's number and their place in that file.
+
+    Later jobs find the same numbers, however many cores there are and however the files are split.
+    """
+    stored = docs.metadataColumn("_metadata")
+    files = docs.select(stored["file_path"].alias("_file")).distinct()
+    files = files.withColumn("_first", (F.row_number().over(Window.orderBy("_file")) - 1) * F.lit(FILE_ROWS))
+    files = materialize(files, new_work_dir(docs.sparkSession, "files"))
+    placed = docs.select("*", stored["file_path"].alias("_file"), stored["row_index"].alias("_place"))
+    return placed.join(F.broadcast(files), "_file").withColumn("_row", F.col("_first") + F.col("_place")).drop("_file", "_first", "_place")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:

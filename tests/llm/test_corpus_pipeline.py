@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -31,3 +33,20 @@ def test_stages(spark, tmp_path):
     words = sum(len((r.text or "").split()) for r in docs.collect())
     assert abs(words - 1.5 * 6_000) <= 100
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == left[4]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_files_split_anew_between_jobs(spark, tmp_path, stage):
+    rng = random.Random(5)
+    prose = [" ".join(str(rng.randrange(10**6)) for _ in range(40)) for _ in range(60)]
+    rows = [(k, t) for k, t in enumerate(prose + prose[:30])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(9, "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "128m")  # a task for each file
+        left = stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+        spark.conf.set(setting, "1")  # a few tasks for all files
+        assert sorted(r.text for r in left.collect()) == sorted(prose)
+    finally:
+        spark.conf.set(setting, before)
