@@ -7,10 +7,12 @@ of them.  Everything runs in Spark's own expressions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.session import materialize, new_work_dir
+from cabwise.session import new_work_dir, path_exists
 from cabwise.sources.tables import read_table
 
 # Kind, pattern, the group whose length counts, and its least length.
@@ -21,6 +23,7 @@ RULES = [
 ]
 RULES_VERSION = "1"
 SPANS = "array<struct<start:int,rule:int,end:int>>"
+LEDGER = f"blob binary, rules string, spans {SPANS}"
 
 
 def _spans(text: Column, rule: int) -> Column:
@@ -53,17 +56,33 @@ def scan_new_blobs(versions: DataFrame, text: str = "text", ledger: DataFrame |
     return blobs.select("blob", F.lit(RULES_VERSION).alias("rules"), spans.alias("spans"))
 
 
+def update_ledger(versions: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """The ledger stored at ``path``, after the texts that it lacked were scanned and added.
+
+    Each call adds a folder of its own, so calls at the same time do not disturb each other.
+    """
+    spark = versions.sparkSession
+    stored = spark.read.schema(LEDGER).option("recursiveFileLookup", True)
+    known = stored.parquet(path) if path_exists(spark, path) else None
+    scan_new_blobs(versions, text, known).write.parquet(f"{path.rstrip('/')}/scan-{uuid.uuid4().hex}")
+    return stored.parquet(path)
+
+
 def find_secrets(versions: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
     """All rows and columns of ``versions`` with their ``spans``: start, rule number and end, in characters."""
-    known = ledger.where(F.col("rules") == RULES_VERSION).select(F.col("blob").alias("_blob"), "spans")
+    known = ledger.where(F.col("rules") == RULES_VERSION).groupBy(F.col("blob").alias("_blob"))
+    known = known.agg(F.first("spans").alias("spans"))  # scans at the same time may both add a text
     blob = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     return versions.drop("spans").withColumn("_blob", blob).join(known, "_blob").drop("_blob")
 
 
-def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets per document: counts by kind, and all spans as ``kind:start:end``."""
+def secrets_job(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets per document: counts by kind, and all spans as ``kind:start:end``.
+
+    Runs that share a ``ledger_path`` scan each text once; without it, all texts are scanned.
+    """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ledger = materialize(scan_new_blobs(documents), new_work_dir(spark, "secrets"))
+    ledger = update_ledger(documents, ledger_path or new_work_dir(spark, "secrets"))
     kinds = F.array(*(F.lit(kind) for kind, *_ in RULES))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", kinds[s["rule"]], s["start"], s["end"])), ",")
     count = lambda k: F.size(F.filter("spans", lambda s: s["rule"] == k)).cast("long")
