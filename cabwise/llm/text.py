@@ -22,20 +22,37 @@ NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(25
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-_BASE = np.uint64(0x9E3779B97F4A7C1B)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C1B, -1, 1 << 64))
-_BYTE_CODES = np.random.RandomState(20210601).randint(0, 1 << 62, 256, np.int64).astype(np.uint64) * np.uint64(4) + np.uint64(3)
+PRIME = np.uint64((1 << 61) - 1)
+_BASES = [0x16A09E667F3BCC9, 0x1BB67AE8584CAA7]
+_STEP = np.uint64(0x9E3779B97F4A7C1B)
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_SEGMENT = 1 << 15  # bytes summed at once: few enough for a processor's cache
 _powers: dict[int, np.ndarray] = {}
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base^0 .. base^(n-1) modulo 2^64, kept for the next block."""
-    have = _powers.get(int(base))
-    if have is None or len(have) < n:
-        have = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        have[0] = 1
-        np.cumprod(have, out=have)
-        _powers[int(base)] = have
+def reduced(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2^64 modulo PRIME."""
+    x = (x & PRIME) + (x >> np.uint64(61))
+    return np.where(x >= PRIME, x - PRIME, x)
+
+
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo PRIME of numbers below it, by halves of 32 and 29 bits."""
+    half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+    a1, a0, b1, b0 = a >> half, a & low, b >> half, b & low
+    middle = a1 * b0 + a0 * b1  # below 2^62; 2^64 is 8, and 2^61 is 1, modulo PRIME
+    rest = reduced(a0 * b0) + a1 * b1 * np.uint64(8) + (middle >> np.uint64(29))
+    return reduced(rest + ((middle & np.uint64((1 << 29) - 1)) << half))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """base^0 .. base^(n-1) modulo PRIME, kept for the next block."""
+    have = _powers.get(base)
+    if have is None:
+        have = np.ones(1, np.uint64)
+    while len(have) < max(n, BLOCK_BYTES + 1):
+        have = np.r_[have, product(have, np.uint64(pow(base, len(have), int(PRIME))))]
+    _powers[base] = have
     return have[:n]
 
 
@@ -68,14 +85,27 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 
 class Prefixes:
-    """Fingerprints of any byte range of a block in constant time each."""
+    """Fingerprints of any byte range of a block in constant time each.
 
-    def __init__(self, data: np.ndarray):
+    A range is a polynomial modulo a prime, so two different ranges of n bytes have the same
+    fingerprint with a chance of n / 2^61 at most, however regular they are.  ``second`` takes
+    another base: two fingerprints that agree in both are equal but for a chance of that squared.
+    """
+
+    def __init__(self, data: np.ndarray, second: bool = False):
+        self.base = _BASES[second]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        power, half, low, fold = powers(self.base, len(data)), np.uint64(32), np.uint64(0xFFFFFFFF), np.uint64((1 << 29) - 1)
+        for a in range(0, len(data), _SEGMENT):
+            codes, own = data[a:a + _SEGMENT] + np.uint64(1), power[a:a + _SEGMENT]
+            lower, upper = np.cumsum(codes * (own & low)), np.cumsum(codes * (own >> half))
+            # 2^61 is 1 modulo PRIME, so the upper half moves up by a rotation.
+            lower += ((upper & fold) << half) + (upper >> np.uint64(29)) + self.sums[a]
+            self.sums[a + 1:a + 1 + len(codes)] = (lower & PRIME) + (lower >> np.uint64(61))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * powers(_BASE_INVERSE, len(self.sums))[starts])
+        apart = reduced(self.sums[ends] + np.uint64(2) * PRIME - self.sums[starts])
+        return mix(product(apart, powers(pow(self.base, -1, int(PRIME)), len(self.sums))[starts]))
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,9 +122,24 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
 
 
 def word_prints(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit fingerprint for each word, and the documents' offsets among them."""
+    """A 64-bit fingerprint for each word, and the documents' offsets among them.
+
+    A word's bytes are read eight at a time; each eight are mixed with their place in the word and
+    added up, so no pattern of letters makes different words agree.
+    """
     starts, ends, rows = word_bounds(data, offsets, separators)
-    return Prefixes(data).of(starts, ends), rows
+    eights = np.ndarray(len(data) + 1, np.uint64, np.r_[data, np.zeros(8, np.uint8)].tobytes(), strides=(1,))
+    sizes = ends - starts
+    total = mix((eights[starts] & _MASKS[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _STEP)
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        more = (sizes[long] - 1) // 8
+        heads = np.cumsum(more) - more
+        place = np.arange(more.sum()) - np.repeat(heads, more) + 1
+        left = np.minimum(np.repeat(sizes[long], more) - 8 * place, 8)
+        parts = eights[np.repeat(starts[long], more) + 8 * place] & _MASKS[left]
+        total[long] += np.add.reduceat(mix(mix(parts) + place.astype(np.uint64) * _STEP), heads)
+    return mix(total), rows
 
 
 def run_prints(words: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
@@ -102,12 +147,6 @@ def run_prints(words: np.ndarray, length: int, starts: np.ndarray | None = None)
     starts = np.arange(max(0, len(words) - length + 1)) if starts is None else starts
     total = np.full(len(starts), length, np.uint64)
     for k in range(length):
-        total = total * _BASE + words[starts + k]
+        total = total * _STEP + words[starts + k]
     return mix(total)
 
-
-def fitting(rows: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all runs of ``length`` items that stay inside one document."""
-    n = int(rows[-1])
-    room = np.repeat(rows[1:], np.diff(rows)) - np.arange(n)
-    return np.flatnonzero(room >= length)
