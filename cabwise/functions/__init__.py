@@ -4,7 +4,7 @@ from cabwise.functions.text import double_text, timestamp_text
 from cabwise.functions.keys import row_key, with_row_key
 from cabwise.functions.time import month_key, month_start, next_month_start, ntz
 from cabwise.functions.locations import location_id
-from cabwise.functions.money import exact_avg, exact_sum, micros, rounded_mean_half_away
+from cabwise.functions.money import exact_avg, exact_sum, price_sums, rounded_mean
 
 __all__ = [
     "double_text",
@@ -18,6 +18,6 @@ __all__ = [
     "location_id",
     "exact_sum",
     "exact_avg",
-    "rounded_mean_half_away",
-    "micros",
+    "price_sums",
+    "rounded_mean",
 ]

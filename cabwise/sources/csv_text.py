@@ -45,7 +45,7 @@ def split_record(text: Column, names: list[str]) -> Column:
 
 
 def fits(value: Column, kind: str) -> Column:
-    """True when a value has the form of ``kind``; NULL and empty fields, quoted or not, fit every type."""
+    """True when a value has the form of ``kind``; NULL fits every type, a quoted empty field strings alone."""
     if kind == "int":
         ok = value.rlike(INT_PATTERN) & value.try_cast("int").isNotNull()
     elif kind == "bigint":
@@ -56,7 +56,7 @@ def fits(value: Column, kind: str) -> Column:
         ok = value.rlike(TIMESTAMP_PATTERN) & value.try_cast("timestamp_ntz").isNotNull()
     else:
         ok = F.lit(True)
-    return value.isNull() | (value == "") | ok
+    return value.isNull() | ok
 
 
 def typed(value: Column, kind: str) -> Column:

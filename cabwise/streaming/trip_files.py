@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.functions.keys import with_row_key
-from cabwise.functions.money import exact_sum, micros
+from cabwise.functions.money import exact_sum
 from cabwise.operators.joins import with_zone
 from cabwise.operators.merge import key_months_by_file, merge_insert_only, read_target
-from cabwise.plans.product_reports import brand_average_from_sums
+from cabwise.plans.product_reports import brand_average_from_sums, brand_price_sums
 from cabwise.schemas import ServiceSpec
 from cabwise.sources import product_feed as pf
 from cabwise.session import latest_version, write_version
@@ -191,11 +191,7 @@ def brand_average_stream(
 ) -> DataFrame:
     """Mean price per brand over every feed page landed so far; unusable pages add nothing."""
     pages = read_landing(spark, landing, PRODUCT_DOCS_SCHEMA)
-    recs = pf.records(pages)
-    sums = recs.select(pf.kept_value("brand").alias("brand"), micros(pf.counted_price()).alias("_p")).groupBy("brand").agg(
-        F.sum("_p").alias("price_micros"), F.count("_p").alias("prices")
-    )
-
+    sums = brand_price_sums(pf.records(pages))
     writer = sums.writeStream.outputMode("complete").foreachBatch(_versioned_result(output, brand_average_from_sums)).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
     return read_result(spark, output)

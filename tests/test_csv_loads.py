@@ -147,6 +147,21 @@ def test_hand_made_lines(spark):
     assert set(ok) == {2, 6}
 
 
+def test_quoted_empty_number_is_a_bad_value(spark):
+    # Made-up lines for the test: line 3 has a quoted empty passenger count.
+    good = "1,2021-01-01 00:00:00,2021-01-01 00:10:00,,1.5,1,\"\",1,2,1,5.0,0.0,0.5,0.0,0.0,0.3,6.3,2.5"
+    name = "yellow_tripdata_2021-09.csv.gz"
+    rows = [(name, 1, YELLOW.header), (name, 2, good), (name, 3, good.replace(":00,,1.5", ':00,"",1.5'))]
+    lines = spark.createDataFrame(rows, CSV_LINES_SCHEMA)
+    assert [(r.line_no, r.reason, r.bad_column) for r in cl.bad_lines(lines).collect()] == [(3, "bad_value", "passenger_count")]
+    assert [(r.bad_lines, r.first_bad_line_no, r.status) for r in cl.file_validation(lines).collect()] == [(1, 3, "failed")]
+    assert cl.csv_month_typed_load(lines, "yellow", 2021, 9).isEmpty()
+    with pytest.raises(ValueError, match="line 3: bad_value passenger_count"):
+        cl.csv_file_head(lines, name, 5)
+    assert cl.csv_month_merge_load(lines, YELLOW, "2021-09", new_work_dir(spark, "test-quoted") + "/t").isEmpty()
+    assert [r.passenger_count for r in cl.csv_file_head(lines, name, 1).collect()] == [None]
+
+
 def test_file_head_reads_first_rows_and_fails_on_bad(spark, sf001):
     lines = read_csv_lines(spark, sf001)
     head = cl.csv_file_head(lines, "yellow_tripdata_2021-01.csv.gz", 5)
