@@ -126,6 +126,7 @@ def merge_insert_only(
     rebalance: bool = False,
     months: set[str] | None = None,
     read_back: bool = True,
+    name: str | None = None,
 ) -> DataFrame | None:
     """Append the batch rows whose ``key`` the table at ``target`` does not hold.
 
@@ -135,9 +136,11 @@ def merge_insert_only(
     batches spanning many months (a backfill), where every task would otherwise
     write a small file into every month's folder.  ``months`` are the batch's
     ``key_month`` values when the caller already knows them (a superset is fine).
+    The merge's mark begins with ``name``, so a caller can tell later whether it was finished.
     """
     spark = batch.sparkSession
     load_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    load_id = f"{name}~{load_id}" if name else load_id
     batch = batch.select(*spec.keyed_columns).withColumn(KEY_MONTH, key_month(spec))
     loads = committed_loads(spark, target)
     if loads:

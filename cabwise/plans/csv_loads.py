@@ -182,7 +182,8 @@ def csv_inferred_ingest_job(spark: SparkSession, tables_dir: str, file_name: str
 # ---------------------------------------------------------------- merge load
 
 
-def _keyed_rows(classified: DataFrame, spec: ServiceSpec) -> DataFrame:
+def keyed_rows(classified: DataFrame, spec: ServiceSpec) -> DataFrame:
+    """The good lines of ``classified``, typed and with their row keys."""
     return with_row_key(ct.bind(classified, spec).withColumnRenamed("file_name", "source_file"), spec)
 
 
@@ -203,8 +204,8 @@ def csv_month_merge_load(lines: DataFrame, spec: ServiceSpec, month: str, target
         earlier = ct.classify_lines(lines.where(F.col("file_name").startswith(spec.name + "_") & (F.col("file_name") < F.lit(name))))
         failed = earlier.where(F.col("reason").isNotNull()).select("file_name").distinct()
         passed = earlier.join(failed, "file_name", "left_anti")
-        merge_insert_only(earliest_file_rows(_keyed_rows(passed, spec)), target, spec, rebalance=True)
-    return merge_insert_only(_keyed_rows(own, spec), target, spec)
+        merge_insert_only(earliest_file_rows(keyed_rows(passed, spec)), target, spec, rebalance=True)
+    return merge_insert_only(keyed_rows(own, spec), target, spec)
 
 
 def csv_month_merge_load_job(spark: SparkSession, tables_dir: str, service_name: str = "yellow", month: str = "2021-03") -> DataFrame:

@@ -58,6 +58,16 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; readers see all of it or nothing."""
+    folder, name = path.rsplit("/", 1)
+    draft, fs = _fs_path(spark, f"{folder}/_{uuid.uuid4().hex}-{name}")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(draft, _fs_path(spark, path)[0])
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back.
 

@@ -6,12 +6,10 @@ picks up the rest.  ``maxFileAge`` is set far out, so a file that lands late
 with an old modification time is still read.  No watermark is used: a month
 can be re-delivered or back-filled years later, so state is never dropped.
 
-* ``merge_arriving_files`` merges each arriving file into a keyed table, one
-  insert-only merge per file in arrival order (``foreachBatch``).  A merge
-  repeated after a restart appends nothing, which makes the sink exactly-once.
-* ``daily_zone_revenue_stream``, ``file_audit_stream`` and
-  ``brand_average_stream`` keep running aggregates in the state store and
-  write their (small) full result as a new version after every micro-batch.
+``daily_zone_revenue_stream``, ``file_audit_stream`` and
+``brand_average_stream`` keep running aggregates in the state store and
+write their (small) full result as a new version after every micro-batch.
+Merging arriving files is the work of ``scheduled_loads``.
 """
 
 from __future__ import annotations
@@ -22,10 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabwise.functions.keys import with_row_key
 from cabwise.functions.money import exact_sum
 from cabwise.operators.joins import with_zone
-from cabwise.operators.merge import key_months_by_file, merge_insert_only, read_target
 from cabwise.plans.product_reports import brand_average_from_sums, brand_price_sums
 from cabwise.schemas import ServiceSpec
 from cabwise.sources import product_feed as pf
@@ -43,26 +39,6 @@ def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigge
     return reader.parquet(landing)
 
 
-def read_landing_csv(spark: SparkSession, landing: str, spec: ServiceSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of monthly CSV files landing in ``landing``, bound to ``spec``'s layout.
-
-    A bad value fails the stream (as it fails a load); the file name is ``source_file``.
-    """
-    reader = (
-        spark.readStream.schema(spec.layout_schema)
-        .option("maxFileAge", NO_AGE_LIMIT)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("nullValue", "\u0000null\u0000")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.csv(landing)
-    return rows.select(F.col("_metadata.file_name").alias("source_file"), *spec.column_names)
-
-
 def _run(writer, available_now: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -70,62 +46,6 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def merge_arriving_files(
-    spark: SparkSession,
-    landing: str,
-    spec: ServiceSpec,
-    target: str,
-    checkpoint: str,
-    arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Merge every file landing in ``landing`` into the keyed table at ``target``.
-
-    ``file_format="csv"`` reads monthly files as delivered (CSV, gzipped or not,
-    with a header, in the service layout); the file name becomes ``source_file``.
-
-    Files are merged one at a time: micro-batch by micro-batch, and within a
-    micro-batch in ``arrivals`` order (``file_name``, ``landed_at``), falling back
-    to file modification time.  Returns the table once the stream has caught up.
-    """
-    if file_format == "csv":
-        stream = read_landing_csv(spark, landing, spec, max_files_per_trigger)
-    else:
-        stream = read_landing(spark, landing, spec.trips_schema, max_files_per_trigger)
-    stream = stream.select("*", F.col("_metadata.file_modification_time").alias("_mtime"))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read once per file below, so keep it for the batch's duration;
-        # a lost executor's blocks are recomputed from the landed files.
-        batch.persist()
-        try:
-            _merge_files_in_order(batch)
-        finally:
-            batch.unpersist()
-
-    def _merge_files_in_order(batch: DataFrame) -> None:
-        files = batch.groupBy("source_file").agg(F.min("_mtime").alias("_mtime"))
-        if arrivals is not None:
-            files = files.join(
-                arrivals.select(F.col("file_name").alias("source_file"), "landed_at"), "source_file", "left"
-            )
-            order = [F.col("landed_at").asc_nulls_last(), F.col("_mtime"), F.col("source_file")]
-        else:
-            order = [F.col("_mtime"), F.col("source_file")]
-        months_of = key_months_by_file(batch, spec)
-        for row in files.orderBy(*order).select("source_file").collect():
-            rows = batch.where(F.col("source_file") == F.lit(row.source_file)).drop("_mtime")
-            merge_insert_only(
-                with_row_key(rows, spec), target, spec, months=months_of.get(row.source_file, set()), read_back=False
-            )
-
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
-    return read_target(spark, target, spec)
-
-
 def _versioned_result(path: str, finish=None):
     """A ``foreachBatch`` sink that writes each micro-batch's full result as a new version.
 
@@ -152,8 +72,8 @@ def daily_zone_revenue_stream(
     spark: SparkSession, landing: str, spec: ServiceSpec, zones: DataFrame, checkpoint: str, output: str,
     available_now: bool = True,
 ) -> DataFrame:
-    """Trips and revenue per pickup day and zone name, kept current as files arrive."""
-    trips = read_landing(spark, landing, spec.trips_schema).where(F.col(spec.pickup).isNotNull())
+    """Trips and revenue per pickup day and zone name, updated with every file that arrives."""
+    trips = read_landing(spark, landing, spec.trips_schema, max_files_per_trigger=1).where(F.col(spec.pickup).isNotNull())
     named = with_zone(trips.select(spec.pickup, "PULocationID", "total_amount"), zones, "PULocationID", {"Zone": "Zone"})
     agg = named.groupBy(F.to_date(spec.pickup).alias("pickup_day"), "Zone").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("total_revenue")

@@ -90,28 +90,3 @@ def test_month_file_load_is_repeatable(spark, sf001):
     expected = loads.month_load(trips.where(F.col("source_file") == name), YELLOW, "2019-10", new_work_dir(spark, "t2"))
     assert as_multiset(first.collect(), 9) == as_multiset(expected.collect(), 9)
     assert loads.load_month_files(spark, landed, YELLOW, target).count() == 0
-
-
-def test_stream_merges_delivered_csv_files_and_restarts(spark, sf001):
-    from cabwise.plans import loads
-    from cabwise.streaming.trip_files import merge_arriving_files
-
-    trips = read_trips(spark, sf001, YELLOW)
-    names = [YELLOW.file_name(2019, m) for m in (9, 10, 11)]
-    landing = _local(new_work_dir(spark, "test-csv-landing"))
-    work = new_work_dir(spark, "test-csv-stream")
-
-    def land(name):
-        folder = new_work_dir(spark, "test-csv-part")
-        write_csv(trips.where(F.col("source_file") == name).select(*YELLOW.column_names).coalesce(1), folder)
-        gz = _gzip_folder(folder, name)
-        os.makedirs(landing, exist_ok=True)
-        os.replace(gz, os.path.join(landing, name))
-
-    land(names[0])
-    merge_arriving_files(spark, landing, YELLOW, f"{work}/t", f"{work}/c", file_format="csv")
-    land(names[1])
-    land(names[2])
-    final = merge_arriving_files(spark, landing, YELLOW, f"{work}/t", f"{work}/c", file_format="csv")
-    expected = loads.backfill_rows(trips.where(F.col("source_file").isin(names)), YELLOW, "2019-09", "2019-11")
-    assert as_multiset(final.collect(), 9) == as_multiset(expected.collect(), 9)
