@@ -65,6 +65,12 @@ def table_add_columns(spark: SparkSession, name: str, fields: list[T.StructField
     return [f.name for f in missing]
 
 
+def table_switch(spark: SparkSession, name: str, location: str) -> None:
+    """Point an external table at another folder in one step; the old folder keeps its files."""
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
 def register_partitioned_table(
     spark: SparkSession, name: str, location: str, schema: T.StructType, partition_column: str
 ) -> DataFrame:
