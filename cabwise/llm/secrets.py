@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.session import new_work_dir, path_exists
+from cabwise.session import materialize, new_work_dir, path_exists
 from cabwise.sources.tables import read_table
 
 # Kind, pattern, the group whose length counts, and its least length.
@@ -71,7 +71,8 @@ def update_ledger(versions: DataFrame, path: str, text: str = "text") -> DataFra
 def find_secrets(versions: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
     """All rows and columns of ``versions`` with their ``spans``: start, rule number and end, in characters."""
     known = ledger.where(F.col("rules") == RULES_VERSION).groupBy(F.col("blob").alias("_blob"))
-    known = known.agg(F.first("spans").alias("spans"))  # scans at the same time may both add a text
+    # Scans at the same time may both add a text.  Stored before the join, so that Spark can split a text with very many copies.
+    known = materialize(known.agg(F.first("spans").alias("spans")), new_work_dir(versions.sparkSession, "findings"))
     blob = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     return versions.drop("spans").withColumn("_blob", blob).join(known, "_blob").drop("_blob")
 

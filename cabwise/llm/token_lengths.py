@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,24 +14,39 @@ from cabwise.sources.tables import read_table
 # Splits text before the byte pairs are merged; it belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 4096  # lengths summed together
+# White space as the pattern above knows it, in runs long enough to exhaust its stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 _encodings: dict = {}
 
 
 def with_token_count(documents: DataFrame, rank_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
-    """``name``: tokens of each whole text under a byte-pair rank file read on the driver; null texts have none."""
+    """``name``: tokens of each whole text under a byte-pair rank file read on the driver; null and empty texts have none.
+
+    Texts of any length are encoded whole; a task holds one batch of texts and the longest text's tokens.
+    """
     with open(rank_file, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches):
         encoding = _encoding(ranks)
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch["text"]]
+            counts = [_count(encoding, t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], names=[name])
 
     return documents.select(F.col(text).alias("text")).mapInArrow(count, f"`{name}` long")
 
 
+def _count(encoding, text: str) -> int:
+    """Tokens of a text.  The pattern splits a run of white space before its last character, if text follows."""
+    total, at = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end].encode()))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def _encoding(ranks):
     import base64
 

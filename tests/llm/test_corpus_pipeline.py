@@ -35,6 +35,35 @@ def test_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == left[4]
 
 
+CLASHING = "doc_id long, text string, source string, score double, copy string, row int, doc string, _row int, label string, `a.b` int"
+
+
+def _store(spark, folder, rows, toxic):
+    spark.createDataFrame(rows, CLASHING).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(toxic, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def test_own_columns_stay_through_all_stages(spark, tmp_path):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(n))
+    rows = [(k, prose(60) + " dunderpate" * (k % 2) + prose(20), "s", 0.25, "mine", k, "d", -k, None, 7) for k in range(60)]
+    docs = _store(spark, tmp_path, rows, [(k, k % 2) for k in range(60)])
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+    assert docs.columns == [*spark.createDataFrame([], CLASHING).columns, "copy_number"]
+    kept = {tuple(r)[:-1] for r in docs.collect()}
+    assert kept and kept <= set(rows)
+
+
+def test_empty_tables_pass_every_stage(spark, tmp_path):
+    docs = _store(spark, tmp_path, [], [])
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
 def test_files_split_anew_between_jobs(spark, tmp_path, stage):
     rng = random.Random(5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -73,3 +74,27 @@ def test_repeated_passages(spark, chunks):
 @pytest.mark.parametrize("remove", [byte_repeats.remove_repeated_bytes, word_repeats.remove_repeated_passages])
 def test_no_documents(spark, remove):
     assert remove(documents(spark, []).limit(0)).collect() == []
+
+
+def _alternating(n: int, swap: bool) -> list[int]:
+    """The Thue-Morse sequence or its inverse: so regular that simple polynomial hashes of both agree."""
+    return [bin(k).count("1") % 2 ^ swap for k in range(n)]
+
+
+def test_regular_patterns_are_told_apart(spark):
+    rng = random.Random(3)
+    pad = ["".join(rng.choice("cdefgh ") for _ in range(7)) for _ in range(256)]
+    rows = [(k, "".join("ab"[bit] + p for bit, p in zip(_alternating(256, bool(k)), pad))) for k in (0, 1)]
+    assert [r.n_removed for r in byte_repeats.remove_repeated_bytes(documents(spark, rows)).collect()] == [0, 0]
+    words = [(k, " ".join("".join("ab"[b] for b in _alternating(2048, bool(k))) + str(j) for j in range(20))) for k in (0, 1)]
+    assert [r.n_removed for r in word_repeats.remove_repeated_passages(documents(spark, words)).collect()] == [0, 0]
+
+
+def test_texts_longer_than_a_block(spark):
+    rng = random.Random(8)
+    long = " ".join(str(rng.randrange(10**9)) for _ in range(40_000))
+    rows = [(1, long), (2, "start#" + long[1_000:300_000]), (3, long[300_100:300_400])]
+    found = {r.doc_id: r.n_removed for r in byte_repeats.remove_repeated_bytes(documents(spark, rows)).collect()}
+    assert found == {1: 299_300, 2: 299_000, 3: 300}
+    words = {r.doc_id: r for r in word_repeats.remove_repeated_passages(documents(spark, rows)).collect()}
+    assert words[1].n_removed == 0 and words[2].n_removed >= words[2].n_words - 3 and words[3].n_removed >= words[3].n_words - 2
