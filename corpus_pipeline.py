@@ -24,53 +24,61 @@ FILE_ROWS = 1 << 40  # numbers set aside for the rows of one file
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with ``_row``, made of their file's number and their place in that file.
+    """Each stored document as one value, ``doc``, and ``row``, made of its file's number and its place in that file.
 
     Later jobs find the same numbers, however many cores there are and however the files are split.
     """
     stored = docs.metadataColumn("_metadata")
-    files = docs.select(stored["file_path"].alias("_file")).distinct()
-    files = files.withColumn("_first", (F.row_number().over(Window.orderBy("_file")) - 1) * F.lit(FILE_ROWS))
+    placed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), stored["file_path"].alias("file"), stored["row_index"].alias("place"))
+    files = placed.select("file").distinct().withColumn("first", (F.row_number().over(Window.orderBy("file")) - 1) * F.lit(FILE_ROWS))
     files = materialize(files, new_work_dir(docs.sparkSession, "files"))
-    placed = docs.select("*", stored["file_path"].alias("_file"), stored["row_index"].alias("_place"))
-    return placed.join(F.broadcast(files), "_file").withColumn("_row", F.col("_first") + F.col("_place")).drop("_file", "_first", "_place")
+    return placed.join(files, "file").select("doc", (F.col("first") + F.col("place")).alias("row"))
 
 
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    return docs.join(rows.select("_row"), "_row", "left_anti").drop("_row")
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select("row", F.col("doc.text").alias("text"))
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    return numbered.join(rows.select("row"), "row", "left_anti").select("doc.*")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, judged by a model of all labelled rows."""
     labelled = training_rows(docs, read_table(spark, sf_dir, "labels"), "toxic", 1, -1, MOST_ROWS)
-    return score_toxicity(docs, labelled).where("score < 0.5").select(docs.columns)
+    whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), "text")
+    return score_toxicity(whole, labelled, keep_text=False).where("score < 0.5").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    docs = _numbered(docs)
-    return _without(docs, group_copies(docs, doc_id="_row").where("NOT kept"))
+    numbered = _numbered(docs)
+    return _without(numbered, group_copies(_texts(numbered), doc_id="row").where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    docs = _numbered(docs)
-    return _without(docs, group_near_copies(docs, doc_id="_row").where("_row != component_id"))
+    numbered = _numbered(docs)
+    return _without(numbered, group_near_copies(_texts(numbered), doc_id="row").where("row != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    docs = _numbered(docs)
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
-    return _without(docs, found.where(F.size("matches") > 0))
+    numbered = _numbered(docs)
+    found = find_passages(_texts(numbered), read_table(spark, sf_dir, "benchmark"), doc_id="row")
+    return _without(numbered, found.where(F.size("matches") > 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document once for each copy that the mix takes, numbered by ``copy``."""
-    docs = _numbered(docs)
-    copies = mix(docs, weights=[3, 1, 2], doc_id="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    taken = docs.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-    return taken.drop("_row", "_copies")
+    """The training mix: each document once for each copy that the mix takes, numbered by ``copy``.
+
+    If the documents have a column of that name, theirs stays and the number is called ``copy_number``.
+    """
+    numbered = _numbered(docs)
+    sized = numbered.select("row", F.col("doc.text").alias("text"), F.col("doc.source").alias("source"))
+    copies = mix(sized, weights=[3, 1, 2], doc_id="row").where("copies > 0").select("row", "copies")
+    name = "copy_number" if "copy" in docs.columns else "copy"
+    return numbered.join(copies, "row").select("doc.*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias(name))
 
 
 STAGES = [
