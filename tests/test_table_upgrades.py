@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from cabwise.plans import bulk_upgrade as bu
+from cabwise.plans import exports
 from cabwise.plans import product_reports as pr
 from cabwise.schemas import YELLOW
 from cabwise.session import new_work_dir
@@ -84,3 +85,28 @@ def test_typed_load_of_odd_keys(spark):
         ("e", "string", 1), ("o", "object", 1), ("l", "array", 1), ("we.i`rd", "bigint", 1)}
     empty = pr.product_typed_load(docs.where("doc_id > 1"), f"{work}/j2", f"{work}/t2")
     assert empty.collect() == [] and as_multiset([]) == as_multiset(empty.collect())
+
+
+def test_price_history_is_the_same_in_any_order(spark):
+    def page(doc, day, *prices):
+        body = json.dumps({"products": [{"id": 7, "price": p} for p in prices] + [{"id": "7", "price": 1}, {"id": 8}]})
+        return doc, "u", dt.datetime(2021, 1, day), body
+
+    # Made-up pages: the price returns to 12.5 on day 5, day 3 has two records, and day 4 none that counts.
+    pages = [page(1, 1, "12.50"), page(2, 2, 12.5), page(3, 3, 9, 10), page(4, 4, None, "n/a"), page(5, 5, 12.5)]
+    days = [(12.5, 1, 3), (10.0, 3, 5), (12.5, 5, None)]
+    for order in ([pages], [pages[2:], pages[:3]], [pages[4:] + pages[:1], pages[1:4], pages[1:4]]):
+        table = new_work_dir(spark, "test-prices")
+        for part in order:
+            got = pr.update_price_history(spark.createDataFrame(part, PRODUCT_DOCS_SCHEMA), table)
+        assert sorted(((r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got.collect()), key=lambda r: r[1]) == days
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_in_the_database(spark, data_root, folder):
+    folder = os.path.join(data_root, folder)
+    sql = """SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_day, Zone, count(*) AS trips, sum(total_amount) AS total_revenue
+             FROM green_trips JOIN taxi_zones ON TRY_CAST(PULocationID AS BIGINT) = LocationID WHERE lpep_pickup_datetime IS NOT NULL GROUP BY 1, 2"""
+    assert_same_rows(exports.database_report_query_job(spark, folder), OracleDB(folder, TABLES), sql)
+    zones = exports.database_report_query_job(spark, folder, query='SELECT "LocationID" AS b, COUNT(*) AS n FROM "TAXI_ZONES" GROUP BY "LocationID"')
+    assert sum(r[1] for r in zones.collect()) == 265
