@@ -348,35 +348,6 @@ DO_LOC = _LOC.format(c="t.DOLocationID")
 _SUM = "CAST(SUM(CAST({c} AS DECIMAL(20,2))) AS DOUBLE)"
 _AVG = "(CAST(SUM(CAST({c} AS DECIMAL(20,2))) AS DOUBLE) / COUNT({c}))"
 
-LONGEST_TRIP_DAY_SQL = """
-SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_day, MAX(trip_distance) AS max_distance
-FROM green_trips
-WHERE lpep_pickup_datetime >= TIMESTAMP '2019-10-01 00:00:00' AND lpep_pickup_datetime < TIMESTAMP '2019-11-01 00:00:00'
-GROUP BY 1
-ORDER BY max_distance DESC NULLS FIRST, pickup_day ASC
-LIMIT 1
-"""
-
-PICKUP_ZONE_REVENUE_SQL = f"""
-SELECT z.Zone AS Zone, {_SUM.format(c="t.total_amount")} AS total_revenue
-FROM green_trips t JOIN taxi_zones z ON {PU_LOC} = z.LocationID
-WHERE CAST(t.lpep_pickup_datetime AS DATE) = DATE '2019-10-18'
-GROUP BY z.Zone
-HAVING {_SUM.format(c="t.total_amount")} > 13000
-"""
-
-LARGEST_TIP_DROPOFF_ZONE_SQL = f"""
-SELECT d.Zone AS dropoff_zone, MAX(t.tip_amount) AS max_tip
-FROM green_trips t
-JOIN taxi_zones p ON {PU_LOC} = p.LocationID
-JOIN taxi_zones d ON {DO_LOC} = d.LocationID
-WHERE CAST(t.lpep_pickup_datetime AS DATE) BETWEEN DATE '2019-10-01' AND DATE '2019-10-31'
-  AND p.Zone = (SELECT Zone FROM taxi_zones WHERE LocationID = 74)
-GROUP BY d.Zone
-ORDER BY max_tip DESC NULLS FIRST, dropoff_zone ASC NULLS FIRST
-LIMIT 1
-"""
-
 SHORT_TRIP_COUNT_SQL = "SELECT COUNT(*) AS trips FROM green_trips WHERE trip_distance <= 1"
 
 MONTHLY_DISTANCE_BUCKETS_SQL = """

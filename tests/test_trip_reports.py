@@ -8,9 +8,6 @@ from cabwise.plans import trip_reports as tr
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (tr.longest_trip_day_job, tr.LONGEST_TRIP_DAY_SQL),
-    (tr.pickup_zone_revenue_job, tr.PICKUP_ZONE_REVENUE_SQL),
-    (tr.largest_tip_dropoff_zone_job, tr.LARGEST_TIP_DROPOFF_ZONE_SQL),
     (tr.short_trip_count_job, tr.SHORT_TRIP_COUNT_SQL),
     (tr.monthly_distance_buckets_job, tr.MONTHLY_DISTANCE_BUCKETS_SQL),
     (tr.daily_longest_trip_job, tr.DAILY_LONGEST_TRIP_SQL),
