@@ -33,7 +33,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,23 +90,26 @@ def _stored_keys(spark: SparkSession, target: str, spec: ServiceSpec, loads: lis
     return df.select(KEY)
 
 
-def earliest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
+def earliest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE, spec: ServiceSpec | None = None) -> DataFrame:
     """Rows whose file is the smallest file name holding their key, every copy kept.
 
-    This is what loading the files one at a time in name order keeps.  Only keys
-    found in two or more files can lose rows, so the rows are compared with those
-    keys alone: a small share of the table, combined in each task before the shuffle.
+    This is what loading the files one at a time in name order keeps.  The rows are shuffled
+    once, by key.  With ``spec`` they are dealt out by ``key_month`` first, so that each task
+    holds few months and a merge can store the rows as they lie.
     """
-    files = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"))
-    repeated = files.where("_first < _last").select("_k", "_first")
-    return keyed.join(repeated, (F.col(key) == F.col("_k")) & (F.col(file_col) > F.col("_first")), "left_anti")
+    together = [key]
+    if spec is not None and keyed.agg(F.max(key_month(spec))).first()[0] != WILD:
+        # Without wild rows, which sort last, equal keys lie in one month.
+        together = ["_month", key]
+        keyed = keyed.withColumn("_month", key_month(spec)).repartitionByRange(*together)
+    first = F.min(file_col).over(Window.partitionBy(*together))
+    return keyed.withColumn("_first", first).where(F.col(file_col) == F.col("_first")).drop("_first", "_month")
 
 
 def latest_file_rows(keyed: DataFrame, key: str = KEY, file_col: str = FILE) -> DataFrame:
     """Distinct rows whose file is the greatest file name holding their key: corrections replace what they correct."""
-    files = keyed.groupBy(F.col(key).alias("_k")).agg(F.min(file_col).alias("_first"), F.max(file_col).alias("_last"))
-    repeated = files.where("_first < _last").select("_k", "_last")
-    return keyed.join(repeated, (F.col(key) == F.col("_k")) & (F.col(file_col) < F.col("_last")), "left_anti").distinct()
+    last = F.max(file_col).over(Window.partitionBy(key))
+    return keyed.withColumn("_last", last).where(F.col(file_col) == F.col("_last")).drop("_last").distinct()
 
 
 def key_months_by_file(trips: DataFrame, spec: ServiceSpec) -> dict[str, set[str]]:

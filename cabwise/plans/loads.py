@@ -7,7 +7,7 @@ copy of a key (a re-delivery, or a correction of a tip) is ignored.
 * ``month_load``: one file into a table that holds every earlier file.
 * ``backfill``: a range of months in one pass.  Selecting, per key, the rows of
   the smallest file name gives exactly what month-by-month loads keep, with
-  one aggregation and one semi join instead of one merge per month.
+  one shuffle instead of one merge per month.
 * ``backfill_sequential``: one committed merge per month, resuming after a stop
   at the first month not yet recorded in the progress log.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.keys import row_key, with_row_key
-from cabwise.operators.merge import KEY, earliest_file_rows, key_months_by_file, latest_file_rows, merge_insert_only, read_target
+from cabwise.operators.merge import KEY, committed_loads, earliest_file_rows, key_months_by_file, latest_file_rows, merge_insert_only, read_target
 from cabwise.schemas import GREEN, YELLOW, ServiceSpec
 from cabwise.session import latest_version, list_dir, new_work_dir, touch, write_version
 from cabwise.sources.tables import read_trips
@@ -102,7 +102,7 @@ def _month_load_job(spark: SparkSession, tables_dir: str, spec: ServiceSpec, mon
     name = spec.file_name(year, mon)
     # The table as the scheduler leaves it: every file sorting before this one, loaded in order.
     earlier = trips.where(F.col("source_file").startswith(f"{spec.name}_tripdata_") & (F.col("source_file") < F.lit(name)))
-    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec)), target, spec, rebalance=True)
+    merge_insert_only(earliest_file_rows(with_row_key(earlier, spec), spec=spec), target, spec)
     return month_load(trips, spec, month, target)
 
 
@@ -124,7 +124,9 @@ def backfill_rows(trips: DataFrame, spec: ServiceSpec, first: str, last: str) ->
 
 def backfill(trips: DataFrame, spec: ServiceSpec, first: str, last: str, target: str) -> DataFrame:
     """Load a range of months into ``target`` in one run; returns the whole table."""
-    merge_insert_only(backfill_rows(trips, spec, first, last), target, spec, rebalance=True)
+    rows = earliest_file_rows(with_row_key(files_in_range(trips, spec, first, last), spec), spec=spec)
+    # Comparing with stored keys deals the rows out anew, so only then are they put together by month again.
+    merge_insert_only(rows, target, spec, rebalance=bool(committed_loads(trips.sparkSession, target)))
     return read_target(trips.sparkSession, target, spec)
 
 

@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cabwise.functions.keys import row_key
-from cabwise.operators.merge import merge_insert_only, read_target
+from cabwise.functions.keys import row_key, with_row_key
+from cabwise.operators.merge import earliest_file_rows, merge_insert_only, read_target
 from cabwise.plans import loads
 from cabwise.schemas import GREEN, YELLOW
 from cabwise.session import new_work_dir
@@ -264,3 +264,19 @@ def test_kept_dropped_and_corrected_rows(spark):
         table = loads.backfill_corrected(trips, YELLOW, target)
         assert sorted((r.filename, r.VendorID, r.tip_amount) for r in table.collect()) == sorted(
             (f[:-3], v, t) for f, v, t in [(jan, "2", 5.0), (feb, "1", 1.0), (feb, "1", 2.0), (far, "3", 3.0), (far, "4", 4.0)])
+
+
+@pytest.mark.parametrize("wild", [False, True])
+def test_a_backfill_shuffles_its_rows_once(spark, wild):
+    """Equal keys meet even where a vendor's text holds the pickup, so that their months differ."""
+    january, february = dt.datetime(2019, 1, 31, 23, 50), dt.datetime(2019, 2, 1, 0, 10)
+    rows = [("yellow_tripdata_2019-01.csv.gz", "1", january, february), ("yellow_tripdata_2019-02.csv.gz", "1", january, february),
+            ("yellow_tripdata_2019-02.csv.gz", "2", february, february), ("yellow_tripdata_2019-02.csv.gz", "2", february, february)]
+    if wild:
+        rows.append(("yellow_tripdata_2019-03.csv.gz", "12019-01-31 23:50:00", february, None))
+    made = [row + (None,) * (len(YELLOW.trips_schema) - 4) for row in rows]
+    keyed = with_row_key(spark.createDataFrame(made, YELLOW.trips_schema), YELLOW)
+    kept = earliest_file_rows(keyed, spec=YELLOW)
+    assert sorted((r.filename[16:23], r.VendorID) for r in kept.collect()) == [("2019-01", "1"), ("2019-02", "2"), ("2019-02", "2")]
+    plan = kept._jdf.queryExecution().sparkPlan().toString() + kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
