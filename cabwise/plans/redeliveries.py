@@ -9,23 +9,29 @@ from cabwise.functions.keys import row_key
 from cabwise.operators.merge import FILE, KEY
 from cabwise.plans.loads import _backfill_sql, _keyed_sql, backfill, backfill_corrected
 from cabwise.schemas import SERVICES, YELLOW, ServiceSpec
-from cabwise.session import new_work_dir, path_exists
+from cabwise.session import materialize, new_work_dir, path_exists
 from cabwise.sources.tables import read_trips
 
 # ---------------------------------------------------------------- difference of two loads
 
 
+BROADCAST_KEYS = 5_000_000  # differing keys, of 8 bytes each, that are sent to every executor
+
+
 def table_difference(first: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     """Rows that one table holds more often than the other, with ``side`` (first or latest) and ``copies``.
 
     Each key's rows are summed up to one number first, a hash of every column.  Only keys whose sums differ
     are compared in full, so the wide rows of all others are never shuffled.
     """
-    columns = first.columns
+    spark, columns, sign = first.sparkSession, first.columns, F.col("_sign")
     both = first.withColumn("_sign", F.lit(1)).union(latest.select(columns).withColumn("_sign", F.lit(-1)))
-    digest = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)") * F.col("_sign"))
-    sums = both.groupBy(F.col(key).alias("_k")).agg(digest(1).alias("a"), digest(2).alias("b"), F.sum("_sign").alias("n"))
-    differing = both.join(sums.where("a != 0 OR b != 0 OR n != 0"), F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+    both = both.withColumn("_k", F.xxhash64(key))
+    # Hashes pass over nulls, so which columns are null counts too.  Halves of a hash can be summed without overflow.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    sums = both.groupBy("_k").agg(F.sum(F.shiftright(row, 32) * sign).alias("a"), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF)) * sign).alias("b"))
+    keys = materialize(sums.where("a != 0 OR b != 0").select("_k"), new_work_dir(spark, "differing-keys"))
+    differing = both.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "_k", "left_semi")
     surplus = differing.groupBy(*columns).agg(F.sum("_sign").alias("_n")).where("_n != 0")
     return surplus.select(F.when(F.col("_n") > 0, "first").otherwise("latest").alias("side"), F.abs("_n").alias("copies"), *columns)
 

@@ -36,6 +36,12 @@ def test_difference_equals_except_all_in_both_directions(spark):
     assert got == want and len(got) == 5
 
 
+def test_difference_sees_a_value_that_moved_to_another_column(spark):
+    first, latest = (spark.createDataFrame([row], "k string, a int, b int") for row in (("x", 5, None), ("x", None, 5)))
+    got = {tuple(r) for r in rd.table_difference(first, latest, "k").collect()}
+    assert got == {("first", 1, "x", 5, None), ("latest", 1, "x", None, 5)}
+
+
 def test_sketches_answer_every_range_and_are_stored_once(spark, sf01):
     trips, path = read_trips(spark, sf01, YELLOW), new_work_dir(spark, "test-sketches")
     rd.store_key_sketches(trips.where("source_file < 'yellow_tripdata_2019-04'"), YELLOW, path)
