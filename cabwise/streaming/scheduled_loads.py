@@ -33,10 +33,13 @@ LOAD_LOG = "file_name string, service string, status string, delivered bigint, a
 
 
 def _checked_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
-    """The data lines of a CSV file with their verdicts; a gzipped file is read by one task."""
+    """The data lines of a CSV file with their verdicts.
+
+    A gzipped file is read by one task, which only numbers the lines and deals them out to all others.
+    """
     text = spark.read.option("lineSep", "\n").text(path)
     lines = text.select(F.lit(file_name).alias("file_name"), (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
-    return csv_text.classify_lines(lines, new_work_dir(spark, "landed-csv"))
+    return csv_text.classify_lines(lines.repartition(spark.sparkContext.defaultParallelism), new_work_dir(spark, "landed-csv"))
 
 
 def load_landed_file(spark: SparkSession, landing: str, file_name: str, target: str) -> dict:
