@@ -39,8 +39,20 @@ def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigge
     return reader.parquet(landing)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(agg: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep a running aggregate, its full result handed to ``sink`` after every micro-batch.
+
+    Each part of the state costs a task and several small files in every micro-batch, however few rows
+    arrive.  The state is small, so it gets no more parts than there are cores.
+    """
+    conf, parts = agg.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(parts)
+    writer = agg.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    conf.set(parts, min(int(usual), agg.sparkSession.sparkContext.defaultParallelism))
+    try:  # a stream keeps the settings that it started with
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        conf.set(parts, usual)
     if available_now:
         query.awaitTermination()
     return query
@@ -78,10 +90,7 @@ def daily_zone_revenue_stream(
     agg = named.groupBy(F.to_date(spec.pickup).alias("pickup_day"), "Zone").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("total_revenue")
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_result(output)).option(
-        "checkpointLocation", checkpoint
-    )
-    _run(writer, available_now)
+    _run(agg, _versioned_result(output), checkpoint, available_now)
     return read_result(spark, output)
 
 
@@ -99,10 +108,7 @@ def file_audit_stream(
     agg = trips.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup")
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_versioned_result(output)).option(
-        "checkpointLocation", checkpoint
-    )
-    _run(writer, available_now)
+    _run(agg, _versioned_result(output), checkpoint, available_now)
     return read_result(spark, output)
 
 
@@ -112,6 +118,5 @@ def brand_average_stream(
     """Mean price per brand over every feed page landed so far; unusable pages add nothing."""
     pages = read_landing(spark, landing, PRODUCT_DOCS_SCHEMA)
     sums = brand_price_sums(pf.records(pages))
-    writer = sums.writeStream.outputMode("complete").foreachBatch(_versioned_result(output, brand_average_from_sums)).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    _run(sums, _versioned_result(output, brand_average_from_sums), checkpoint, available_now)
     return read_result(spark, output)
