@@ -43,11 +43,14 @@ def double_text(c: Column) -> Column:
     at least one fraction digit, or ``d.dddE±n`` outside [1e-3, 1e7).  Plain
     text only ever ends in a redundant ``.0``; the rare exponent form is
     expanded.  NaN and infinities print as Spark prints them.
+
+    The expansion stands in a lambda function, which keeps it out of the generated code: with
+    it, that code is too long for the JVM to compile, and every row would be interpreted.
     """
     s = c.cast("string")
     return (
         F.when(s.endswith(".0"), F.substr(s, F.lit(1), F.length(s) - 2))
-        .when(s.contains("E") & ~s.contains("Infinity"), _expand_exponent(s))
+        .when(s.contains("E") & ~s.contains("Infinity"), F.transform(F.array(s), _expand_exponent)[0])
         .otherwise(s)
     )
 

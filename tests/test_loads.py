@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,13 @@ def test_double_text_is_plain_and_shortest(spark):
     assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == expected
 
 
+def test_row_keys_run_as_compiled_code(spark, capsys):
+    trips = spark.range(9).select(*[F.col("id").cast(f.dataType if f.name in ("fare_amount", "trip_distance") else "string").cast(f.dataType).alias(f.name) for f in YELLOW.trips_schema])
+    trips.select(row_key(trips, YELLOW)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+
+
 def test_timestamps_keep_wall_clock_in_dst_gap(spark):
     # 02:30 on 2019-03-10 does not exist in New York; wall-clock values must not move.
     ts = dt.datetime(2019, 3, 10, 2, 30, 0)
